@@ -239,6 +239,7 @@ class BillingRun:
                 "lane_key": lane_key(F.col("from_city"), F.col("l2_name")),
                 "reject_reason": reject,
                 "billable_weight": weight,
+                "existing_rate_value": parse_rate(F.col("_rate_text_0")),
             }
         )
         out = out.withColumn("rate", F.when(F.col("reject_reason").isNull(), rate_value))
