@@ -31,3 +31,30 @@ def write_tier_report(spark: SparkSession, tables_dir: str, root: str | None = N
 def monthly_export_strict(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The monthly export, refused when a lookup key repeats or a line cannot be priced."""
     return export.monthly_export_strict(billing_run(spark, tables_dir), root or output_root(spark, "monthly_export_strict"))
+
+
+def publish_rated_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the month's rated parcels partitioned by billing month and bucket; rows per partition."""
+    from pyspark.sql import functions as F
+
+    from tierfare.sinks.published import partition_counts, publish_month
+
+    run = billing_run(spark, tables_dir)
+    root = root or output_root(spark, "rated_table")
+    publish_month(run.rated, root, run.terms.billing_month)
+    return partition_counts(spark, root).filter(F.col("billing_month") == run.terms.billing_month)
+
+
+def monthly_export_from_raw_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The whole month from raw CSV lines: ingest with quarantine, tiers, pricing, files, reconciliation."""
+    from tierfare.plans.monthly import BillingRun
+    from tierfare.plans.reports import bucket_reconciliation
+    from tierfare.sources.extract_files import ExtractIngest, as_parcels
+    from tierfare.sources.tables import EXTRACT_LINES, BillingInputs, read_table
+
+    ingest = ExtractIngest(read_table(spark, tables_dir, EXTRACT_LINES))
+    tables = BillingInputs.from_folder(spark, tables_dir)
+    tables.parcels = as_parcels(ingest.rows)
+    run = BillingRun(tables)
+    export.export_run(run, root or output_root(spark, "monthly_export_from_raw_files"))
+    return bucket_reconciliation(run)

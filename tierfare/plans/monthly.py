@@ -216,6 +216,10 @@ class BillingRun:
         Keeps all parcel columns, so per-shipper and per-hub reports can read
         them from the same rows.
         """
+        return self.price_with(self.tier_lookup())
+
+    def price_with(self, tiers: DataFrame) -> DataFrame:
+        """Price the lines with a given tier lookup (_tier_region, tier, dest_island, _tier_hit)."""
         terms = self.terms
         lanes = self.lane_lookup()
         base = self.regioned.join(
@@ -223,7 +227,6 @@ class BillingRun:
             (F.col("from_city") == lanes["_lane_origin"]) & (F.col("l2_name") == lanes["_lane_destination"]),
             "left",
         )
-        tiers = self.tier_lookup()
         base = base.join(tiers, base["lane_region"] == tiers["_tier_region"], "left")
 
         rate_text = select_by_tier(F.col("tier"), [F.col(f"_rate_text_{k}") for k in range(6)], terms)
@@ -233,7 +236,8 @@ class BillingRun:
             .when(F.col("_tier_hit").isNull(), F.lit(REJECT_NO_TIER))
             .when(rate_value.isNull(), F.lit(REJECT_BAD_RATE))
         )
-        weight = billable_weight(F.col("billing_weight"), self.band_floor, terms)
+        base = base.withColumn("_band_floor", self.band_floor)
+        weight = billable_weight(F.col("billing_weight"), F.col("_band_floor"), terms)
         out = base.withColumns(
             {
                 "lane_key": lane_key(F.col("from_city"), F.col("l2_name")),
@@ -259,6 +263,7 @@ class BillingRun:
             "_lane_hit",
             "_tier_region",
             "_tier_hit",
+            "_band_floor",
             *[f"_rate_text_{k}" for k in range(6)],
         )
 

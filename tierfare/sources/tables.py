@@ -74,9 +74,15 @@ class BillingInputs:
     def lookups_are_small(self) -> bool:
         """True when every lookup sheet passed the broadcast size check."""
         limit = self.terms.broadcast_row_limit
-        return all(
-            row_count_at_most(df, limit) for df in (self.area_regions, self.volume_tiers, self.lane_rates)
-        )
+        counts = [df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")) for df in self.lookup_tables]
+        combined = counts[0]
+        for c in counts[1:]:
+            combined = combined.unionByName(c)
+        return all(row.n <= limit for row in combined.collect())
+
+    @property
+    def lookup_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return (self.area_regions, self.volume_tiers, self.lane_rates)
 
     def lookup(self, df: DataFrame) -> DataFrame:
         """A lookup sheet, hinted for broadcast when the size check passed."""
