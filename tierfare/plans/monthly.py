@@ -181,7 +181,8 @@ class BillingRun:
 
     @cached_property
     def band_floor(self) -> Column:
-        return band_floor(self.max_weight)
+        """Integer part of the heaviest weight, computed inside one scalar subquery."""
+        return self.stats.agg(band_floor(F.max("max_weight")).alias("band_floor")).scalar()
 
     def tier_lookup(self) -> DataFrame:
         """The tier report as the pricing lookup, broadcast when its bound is checked.

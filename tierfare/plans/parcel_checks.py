@@ -19,7 +19,7 @@ FEE_COLUMNS = ("delivery_fee", "cod_fee", "insurance_fee", "rts_fee", "handling_
 
 def batch_band_floor(parcels: DataFrame) -> Column:
     """Integer part of the batch's heaviest weight, as a scalar subquery."""
-    return band_floor(parcels.agg(F.max("billing_weight")).scalar())
+    return parcels.agg(band_floor(F.max("billing_weight"))).scalar()
 
 
 def max_billing_weight(parcels: DataFrame, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
@@ -45,7 +45,7 @@ def weight_band_table(parcels: DataFrame, terms: BillingTerms = DEFAULT_TERMS) -
     weights = parcels.filter(F.col("billing_weight").isNotNull()).groupBy("billing_weight").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    floor_col = band_floor(weights.agg(F.max("billing_weight")).scalar())
+    floor_col = weights.agg(band_floor(F.max("billing_weight"))).scalar()
     w = F.col("billing_weight")
     return weights.select(
         "billing_weight",

@@ -48,24 +48,27 @@ def bucket_names(run: BillingRun) -> DataFrame:
 def bucket_reconciliation(run: BillingRun) -> DataFrame:
     """Rows, base and return charges per export bucket, zeros included, and their total.
 
-    The per-bucket aggregate has one row per bucket; the total is summed from
-    it, so the law "buckets add up to the total" is checked on the same rows.
+    One rollup computes the per-bucket rows and the grand total in the same
+    aggregation, so the total is counted from exactly the rows that were
+    split; the (small) bucket list is then joined on to show empty buckets.
     """
-    per_bucket = run.priced.groupBy("bucket").agg(
+    sums = run.priced.rollup("bucket").agg(
+        F.grouping("bucket").alias("_is_total"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("base_charge").cast(CHARGE_TYPE).alias("billed"),
         F.sum("return_charge").cast(CHARGE_TYPE).alias("returns_billed"),
     )
-    listed = bucket_names(run).join(per_bucket, "bucket", "left").select(
-        "bucket", F.coalesce("rows", F.lit(0)).alias("rows"), "billed", "returns_billed"
+    keyed = sums.select(
+        F.when(F.col("_is_total") == 1, F.lit(BUCKET_TOTAL)).otherwise(F.col("bucket")).alias("_key"),
+        "rows",
+        "billed",
+        "returns_billed",
     )
-    total = per_bucket.agg(
-        F.lit(BUCKET_TOTAL).alias("bucket"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.sum("billed").cast(CHARGE_TYPE).alias("billed"),
-        F.sum("returns_billed").cast(CHARGE_TYPE).alias("returns_billed"),
+    spark = run.inputs.parcels.sparkSession
+    names = spark.createDataFrame([(b,) for b in (*run.terms.bucket_names, BUCKET_TOTAL)], "bucket string")
+    return names.join(F.broadcast(keyed), names["bucket"] == keyed["_key"], "left").select(
+        "bucket", F.coalesce("rows", F.lit(0)).alias("rows"), "billed", "returns_billed"
     )
-    return listed.unionByName(total)
 
 
 def billable_weight_distribution(run: BillingRun) -> DataFrame:
