@@ -9,7 +9,7 @@ from tierfare.config import REJECT_BAD_RATE
 from tierfare.functions.text import lane_key
 from tierfare.operators.lookups import region_pairs, typed_lanes
 from tierfare.plans.monthly import BillingRun, with_volume_region
-from tierfare.plans.parcel_checks import ranked
+from tierfare.operators.ordering import ranked
 from tierfare.sources.tables import BillingInputs
 
 

@@ -17,7 +17,7 @@ from tierfare.functions.tiers import THRESHOLD_COLUMNS, assign_tier
 from tierfare.operators.current_state import current_state, version_key
 from tierfare.operators.lookups import region_pairs
 from tierfare.plans.monthly import BillingRun, with_volume_region
-from tierfare.plans.parcel_checks import ranked
+from tierfare.operators.ordering import ranked
 from tierfare.sources.tables import BillingInputs
 
 REGION_MATCH_LIMIT_FOR_EXACT = 1000
