@@ -107,7 +107,7 @@ def tier_alert_stream(
             "reached_in",
             "volume",
         )
-        fresh = tiered.filter(F.col("tier") != terms.tier_labels[0])
+        fresh = tiered.filter((F.col("tier") != terms.tier_labels[0]) & (F.col("volume") > 0))
         earlier = all_batches(spark, output)
         if earlier is not None:
             fresh = fresh.join(earlier.select("region", "tier"), ["region", "tier"], "left_anti")
