@@ -6,7 +6,7 @@ is a single aggregation or filter over a pruned scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfare.config import DEFAULT_TERMS, BillingTerms
@@ -207,21 +207,43 @@ def heavy_hitter_shippers(parcels: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def extract_file_summary(parcels: DataFrame, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
-    """Per delivered extract file: lines, parcels, time span, late, repeated and incomplete lines."""
+    """Per delivered extract file: lines, parcels, time span, late, repeated and incomplete lines.
+
+    seen_before is counted without joining lines back on tracking_id (which
+    would send every null id to one task): lines are first counted per
+    (tracking_id, file), the earliest file per id is taken over those pairs,
+    and the per-file sums join the per-file totals, both one row per file.
+    """
     start = F.lit(terms.month_bounds[0]).cast("timestamp_ntz")
-    first_file = (
-        parcels.filter(F.col("tracking_id").isNotNull())
-        .groupBy(F.col("tracking_id").alias("_tid"))
-        .agg(F.min("extract_file").alias("_first_file"))
-    )
-    tagged = parcels.join(first_file, parcels["tracking_id"] == first_file["_tid"], "left")
-    return tagged.groupBy("extract_file").agg(
+    totals = parcels.groupBy("extract_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("tracking_id").alias("parcels"),
         F.count(F.when(F.col("tracking_id").isNull(), 1)).alias("null_tracking"),
         F.min("create_time").alias("first_created"),
         F.max("create_time").alias("last_created"),
         F.count(F.when(F.col("create_time") < start, 1)).alias("late"),
-        F.count(F.when(F.col("_first_file") < F.col("extract_file"), 1)).alias("seen_before"),
         F.count(F.when(F.col("billing_weight").isNull(), 1)).alias("null_weight"),
     )
+    pairs = (
+        parcels.filter(F.col("tracking_id").isNotNull())
+        .groupBy("tracking_id", "extract_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    first_file = F.min("extract_file").over(Window.partitionBy("tracking_id"))
+    seen = (
+        pairs.withColumn("_first", first_file)
+        .filter(F.col("extract_file") > F.col("_first"))
+        .groupBy(F.col("extract_file").alias("_file"))
+        .agg(F.sum("_n").alias("seen_before"))
+    )
+    return totals.join(seen, totals["extract_file"].eqNullSafe(seen["_file"]), "left").select(
+        "extract_file",
+        "lines",
+        "parcels",
+        "null_tracking",
+        "first_created",
+        "last_created",
+        "late",
+        F.coalesce("seen_before", F.lit(0)).alias("seen_before"),
+        "null_weight",
+    )
