@@ -8,9 +8,10 @@ the same table (a file's contribution is replaced, never added twice).
 
 The winner is the version with the greatest ordering key: last calculation,
 then extract file name, then status and weight (nulls lowest), then the
-remaining columns so the choice is deterministic.  Every step is a
-group-by on tracking_id with partial aggregation, so no parcel's versions
-are ever gathered in one place.
+remaining columns in table order so the choice is deterministic; lines
+equal in the whole key are copies of one line.  Every step is a group-by on
+tracking_id with partial aggregation, so no parcel's versions are ever
+gathered in one place.
 """
 
 from __future__ import annotations
@@ -39,27 +40,37 @@ def version_key(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in WINNER_KEY], *[F.col(c) for c in rest])
 
 
-def version_struct(df: DataFrame) -> Column:
-    return F.struct(*[F.col(c) for c in df.columns if c != "tracking_id"])
+def version_struct(columns: list[str]) -> Column:
+    """The columns the current state keeps from the winning line."""
+    return F.struct(*[F.col(c) for c in STATE_COLUMNS if c in columns and c != "tracking_id"])
 
 
 def file_contributions(lines: DataFrame) -> DataFrame:
     """Per tracking id: winning version, first creation and lines per extract file."""
+    cols = lines.columns
     keyed = lines.filter(F.col("tracking_id").isNotNull()).select(
-        "tracking_id", "extract_file", "create_time", version_key(lines.columns).alias("_key"), version_struct(lines).alias("_row")
+        "tracking_id",
+        "extract_file",
+        "create_time",
+        F.struct(version_key(cols).alias("key"), version_struct(cols).alias("row")).alias("_v"),
     )
     per_file = keyed.groupBy("tracking_id", "extract_file").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.max_by("_row", "_key").alias("_row"),
-        F.max("_key").alias("_key"),
+        F.max("_v").alias("_v"),
         F.min("create_time").alias("first_seen"),
     )
-    return per_file.groupBy("tracking_id").agg(
-        F.max_by("_row", "_key").alias("winner"),
-        F.max("_key").alias("winner_key"),
+    best = per_file.groupBy("tracking_id").agg(
+        F.max("_v").alias("_v"),
         F.min("first_seen").alias("first_seen"),
         F.map_from_entries(F.collect_list(F.struct("extract_file", "_lines"))).alias("file_lines"),
     )
+    return best.select(
+        "tracking_id",
+        F.col("_v.row").alias("winner"),
+        F.col("_v.key").alias("winner_key"),
+        "first_seen",
+        "file_lines",
+    )
 
 
 def merge_current_state(state: DataFrame | None, lines: DataFrame) -> DataFrame:
