@@ -180,3 +180,24 @@ def test_round_top_laws(spark, sf001):
     pairs = df.select("billing_weight", "billable_weight").distinct().orderBy("billing_weight").collect()
     values = [p.billable_weight for p in pairs]
     assert values == sorted(values)
+
+
+def test_return_predicates_split_every_line(spark):
+    from tierfare.functions.returns import not_qualifying, qualifies_for_surcharge
+
+    # made-up statuses and flags, nulls and stray spellings included
+    rows = [
+        ("Returned to Sender", "No"),
+        ("Returned to Sender", "Yes"),
+        ("Returned to Sender", ""),
+        ("Returned to Sender", None),
+        ("returned to sender", "No"),
+        ("Returned to Sender ", "No"),
+        (None, "No"),
+        ("Completed", "NO "),
+    ]
+    df = spark.createDataFrame(rows, "s string, f string")
+    q = df.filter(qualifies_for_surcharge(F.col("s"), F.col("f")))
+    n = df.filter(not_qualifying(F.col("s"), F.col("f")))
+    assert q.count() == 1 and n.count() == len(rows) - 1
+    assert q.unionByName(n).exceptAll(df).count() == 0

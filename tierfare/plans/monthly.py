@@ -32,6 +32,7 @@ from tierfare.config import (
     BillingTerms,
 )
 from tierfare.functions.rates import parse_rate
+from tierfare.functions.returns import qualifies_for_surcharge
 from tierfare.functions.text import lane_key
 from tierfare.functions.tiers import THRESHOLD_COLUMNS, assign_tier, select_by_tier, thresholds_missing
 from tierfare.functions.weights import band_floor, billable_weight
@@ -250,9 +251,7 @@ class BillingRun:
         out = out.withColumn("rate", F.when(F.col("reject_reason").isNull(), rate_value))
         base_charge = (F.col("billable_weight") * F.col("rate")).cast(CHARGE_TYPE)
         out = out.withColumn("base_charge", base_charge)
-        qualifies = F.col("order_granular_status").eqNullSafe(terms.return_status) & F.col("intra_island").eqNullSafe(
-            terms.surcharge_flag
-        )
+        qualifies = qualifies_for_surcharge(F.col("order_granular_status"), F.col("intra_island"), terms)
         out = out.withColumn(
             "return_charge",
             F.when(qualifies, (F.col("base_charge") * F.lit(terms.return_multiplier)).cast(CHARGE_TYPE)),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfare.config import DEFAULT_TERMS, BillingTerms
+from tierfare.functions.returns import is_return
 from tierfare.functions.weights import WEIGHT_TYPE, band_floor, billable_weight, rounded_weight, rounding_limit
 
 MONEY_SUM_TYPE = "decimal(38,2)"
@@ -177,7 +178,7 @@ def hub_volume(parcels: DataFrame, terms: BillingTerms = DEFAULT_TERMS) -> DataF
     return parcels.groupBy("origin_hub", "destination_hub").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("tracking_id").alias("parcels"),
-        F.count(F.when(F.col("order_granular_status") == terms.return_status, 1)).alias("returns"),
+        F.count(F.when(is_return(F.col("order_granular_status"), terms), 1)).alias("returns"),
         F.sum("billing_weight").cast(KG_SUM_TYPE).alias("billable_kg"),
     )
 

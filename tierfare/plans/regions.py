@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfare.config import DEFAULT_TERMS, BillingTerms
+from tierfare.functions.returns import is_return, is_return_spelled_any_way
 from tierfare.functions.text import fold_text
 from tierfare.functions.tiers import THRESHOLD_COLUMNS, assign_tier
 from tierfare.operators.current_state import current_state, version_key
@@ -123,7 +124,7 @@ def cod_summary_by_region(inputs: BillingInputs, terms: BillingTerms = DEFAULT_T
         F.count(F.when(cod, 1)).alias("cod_lines"),
         F.coalesce(F.sum(F.when(cod, F.col("cod_value"))), F.lit(0)).cast("decimal(38,2)").alias("cod_value"),
         F.coalesce(F.sum(F.when(cod, F.col("cod_fee"))), F.lit(0)).cast("decimal(38,2)").alias("cod_fee"),
-        F.count(F.when(cod & (F.col("order_granular_status") == terms.return_status), 1)).alias("returned_cod"),
+        F.count(F.when(cod & is_return(F.col("order_granular_status"), terms), 1)).alias("returned_cod"),
     )
 
 
@@ -218,7 +219,7 @@ def restated_parcels(parcels: DataFrame) -> DataFrame:
 
 def return_rate_by_lane(parcels: DataFrame, min_parcels: int = 20, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
     """Lanes ranked by their share of current parcels returned to sender."""
-    returned = F.lower(F.trim(F.col("order_granular_status"))) == terms.return_status.lower()
+    returned = is_return_spelled_any_way(F.col("order_granular_status"), terms)
     lanes = (
         current_state(parcels)
         .groupBy("from_city", "l2_name")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfare.config import BUCKET_TOTAL, BillingTerms
+from tierfare.functions.returns import is_return, is_return_spelled_any_way, qualifies_for_surcharge
 from tierfare.functions.tiers import THRESHOLD_COLUMNS, next_tier, threshold_of
 from tierfare.plans.monthly import CHARGE_TYPE, BillingRun
 
@@ -174,13 +175,13 @@ def intra_island_share(run: BillingRun) -> DataFrame:
 def return_surcharge_by_region(run: BillingRun) -> DataFrame:
     terms = run.terms
     status = F.col("order_granular_status")
-    exact = status == terms.return_status
-    qualifying = exact & (F.col("intra_island") == terms.surcharge_flag)
-    variant = (F.lower(F.trim(status)) == terms.return_status.lower()) & ~exact
+    exact = is_return(status, terms)
+    qualifying = qualifies_for_surcharge(status, F.col("intra_island"), terms)
+    variant = is_return_spelled_any_way(status, terms) & ~exact
     surcharge = F.when(qualifying, F.col("return_charge") - F.col("base_charge"))
     return priced_ok(run).groupBy("lane_region").agg(
         F.count(F.when(qualifying, 1)).alias("qualifying"),
-        F.count(F.when(exact & ~F.coalesce(qualifying, F.lit(False)), 1)).alias("flag_exempt"),
+        F.count(F.when(exact & ~qualifying, 1)).alias("flag_exempt"),
         F.count(F.when(variant, 1)).alias("spelling_variant"),
         _sum_or_zero(surcharge).alias("surcharge"),
     )
