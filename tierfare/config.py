@@ -126,7 +126,7 @@ class BillingTerms:
     kept_columns: int = 36
     billing_month: str = "2026-11"
     # Largest lookup table (rows) that is shipped to every task by broadcast.
-    broadcast_row_limit: int = 2_000_000
+    broadcast_row_limit: int = 1_000_000
 
     def with_options(self, **changes) -> "BillingTerms":
         return replace(self, **changes)
