@@ -39,8 +39,13 @@ def read_tier_report_file(run: BillingRun, path: str) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(Window.orderBy("_seq")).cast("bigint")).drop("_seq")
 
 
-def export_run(run: BillingRun, root: str) -> str:
-    """Write (or resume) the month's export under root and return its version folder."""
+def export_run(run: BillingRun, root: str, compact: bool = False) -> str:
+    """Write (or resume) the month's export under root and return its version folder.
+
+    compact=True regroups rows by bucket before writing so files come out
+    near the cap (one extra shuffle; worth it when the input has many more
+    tasks than the output needs files).
+    """
     spark = run.inputs.parcels.sparkSession
     inputs = run.inputs
     key = run_key(
@@ -52,6 +57,7 @@ def export_run(run: BillingRun, root: str) -> str:
         key,
         run.terms.file_cap,
         extra_outputs={TIER_REPORT_FOLDER: lambda path: write_tier_report_file(run, path)},
+        compact=compact,
     )
 
 
@@ -63,10 +69,10 @@ def monthly_export(run: BillingRun, root: str) -> DataFrame:
     return bucket_counts(spark, manifest, run.terms)
 
 
-def export_files_report(run: BillingRun, root: str) -> DataFrame:
+def export_files_report(run: BillingRun, root: str, compact: bool = False) -> DataFrame:
     """One row per file of the month's export: bucket, relative path and data rows."""
     spark = run.inputs.parcels.sparkSession
-    version_dir = export_run(run, root)
+    version_dir = export_run(run, root, compact)
     return file_manifest(spark, version_dir, _schema_without(run.rated, "bucket"))
 
 

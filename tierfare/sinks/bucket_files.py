@@ -27,7 +27,12 @@ from pyspark.sql import types as T
 from tierfare.config import BUCKET_TOTAL, DEFAULT_TERMS, BillingTerms
 from tierfare.sinks.storage import Storage, VersionedOutput
 
+# timestamps keep their microseconds through a write and a read back
+TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 CSV_WRITE_OPTIONS = {
+    "timestampNTZFormat": TIMESTAMP_PATTERN,
+    "timestampFormat": TIMESTAMP_PATTERN,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -37,6 +42,11 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 CSV_READ_OPTIONS = {
+    # an unquoted empty field is null and a quoted one ("") is empty text,
+    # so a text cell holding '' reads back as '' and a null as null
+    "nullValue": "\u0000",
+    "timestampNTZFormat": TIMESTAMP_PATTERN,
+    "timestampFormat": TIMESTAMP_PATTERN,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -79,17 +89,40 @@ def bucket_folders(storage: Storage, folder: str) -> dict[str, str]:
     return out
 
 
+def compact_by_bucket(df: DataFrame, cap: int) -> DataFrame:
+    """Regroup rows so that each task holds about `cap` rows of a single bucket.
+
+    Without this, every task writes one short file per bucket it touches,
+    which on a large input means millions of small files.  A bucket of r
+    rows is given ceil(r / cap) slots and each row a slot from a hash of the
+    whole row, so a bucket holding a third of the month is still written by
+    many tasks in parallel and its files come out close to the cap.  The
+    bucket sizes are one small aggregate (one row per bucket).
+    """
+    sizes = df.groupBy("bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    slots = sizes.select("bucket", F.ceil(F.col("_rows") / F.lit(cap)).cast("int").alias("_slots"))
+    total = sum(r._slots for r in slots.collect())
+    salted = df.join(F.broadcast(slots), "bucket").withColumn(
+        "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots"))
+    )
+    return salted.repartition(max(total, 1), "bucket", "_slot").drop("_slots", "_slot").select(*df.columns)
+
+
 def export_bucket_files(
     rated: DataFrame,
     root: str,
     key: str,
     cap: int,
     extra_outputs: dict | None = None,
+    compact: bool = False,
 ) -> str:
     """Write (or finish writing) the bucket files of run `key` under `root`; return the version folder.
 
     extra_outputs maps a sub-folder name to a callable(path) that writes
     one more output of the run (such as the tier report) if it is missing.
+    With compact=True the rows are first regrouped by bucket (one shuffle)
+    so that files come out near the cap; otherwise no shuffle is added and
+    each task writes its own capped files.
     """
     spark = rated.sparkSession
     out = VersionedOutput(spark, root)
@@ -105,6 +138,8 @@ def export_bucket_files(
     complete_marker = f"{version_dir}/_buckets_complete"
     if not storage.exists(complete_marker):
         todo = rated.filter(~F.col("bucket").isin(*sorted(done))) if done else rated
+        if compact:
+            todo = compact_by_bucket(todo, cap)
         attempt = f"{version_dir}/_attempts/{VersionedOutput.new_version_id()}"
         write_csv(todo, attempt, cap=cap, partition_by="bucket")
         for bucket, folder in bucket_folders(storage, attempt).items():
