@@ -201,3 +201,23 @@ def test_return_predicates_split_every_line(spark):
     n = df.filter(not_qualifying(F.col("s"), F.col("f")))
     assert q.count() == 1 and n.count() == len(rows) - 1
     assert q.unionByName(n).exceptAll(df).count() == 0
+
+
+def test_what_if_at_unit_factors_changes_nothing(spark, sf001):
+    from tierfare.jobs.billing import billing_run
+    from tierfare.plans.sampling import tier_what_if
+
+    rows = tier_what_if(billing_run(spark, sf001), 1.0, 1.0).collect()
+    assert rows
+    for r in rows:
+        assert r.tier == r.scenario_tier and r.base_charge == r.scenario_base_charge
+
+
+def test_what_if_more_volume_never_lowers_a_tier(spark, sf001):
+    from tierfare.jobs.billing import billing_run
+    from tierfare.plans.sampling import tier_what_if
+
+    order = {label: i for i, label in enumerate(DEFAULT_TERMS.tier_labels)}
+    for r in tier_what_if(billing_run(spark, sf001), 1.5, 1.0).collect():
+        if r.tier != "Tier 5 Rate":
+            assert order[r.scenario_tier] >= order[r.tier]
