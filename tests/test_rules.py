@@ -221,3 +221,12 @@ def test_what_if_more_volume_never_lowers_a_tier(spark, sf001):
     for r in tier_what_if(billing_run(spark, sf001), 1.5, 1.0).collect():
         if r.tier != "Tier 5 Rate":
             assert order[r.scenario_tier] >= order[r.tier]
+
+
+def test_fold_text(spark):
+    from tierfare.functions.text import fold_text
+
+    # made-up spellings of one city: case, doubled, edge, tab and no-break spaces
+    names = ["Port Kokama", "PORT KOKAMA", " Port  Kokama ", "Port\tKokama", "Port Kokama", "Port　Kokama"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert {r.f for r in df.select(fold_text(F.col("n")).alias("f")).collect()} == {"port kokama"}

@@ -12,5 +12,9 @@ def lane_key(origin: Column, destination: Column) -> Column:
 
 
 def fold_text(text: Column) -> Column:
-    """Trim edge white space, collapse inner runs to one space, lower-case."""
-    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    """Trim edge white space, collapse inner runs to one space, lower-case.
+
+    White space is Unicode white space (no-break and wide spaces included),
+    so a city typed with a no-break space folds like one typed with a space.
+    """
+    return F.lower(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
