@@ -67,3 +67,21 @@ def test_sheet_with_banner_and_blank_cells(spark, scratch_dir):
     assert typed.filter(F.col("existing_rate").isNull()).count() == 1
     assert keep_positions(typed, [1, 3, 9]).columns == ["dest_l2_name", "intra_island"]
     assert drop_blank_rows(typed.select("existing_rate", "intra_island")).count() == 1
+
+
+def test_multiline_cells_in_drifting_files(spark, scratch_dir):
+    from tierfare.sources.csv_files import scan_csv_folder_multiline
+
+    # made up for the test: two files with different column orders, a remark with a line break
+    target = Path(scratch_dir) / "multi"
+    target.mkdir()
+    (target / "a.csv").write_text(
+        'Tracking ID,Billing Weight,L2 Name,Remarks\nT1,1.5,"Alpha, North","two\nlines"\nT2,NA,Beta,\n,,,\n',
+        encoding="utf-8",
+    )
+    (target / "b.csv").write_text("L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2,5\n", encoding="utf-8")
+    rows = {r.tracking_id: r for r in scan_csv_folder_multiline(spark, str(target)).collect()}
+    assert set(rows) == {"T1", "T2", "T3"}
+    assert rows["T1"].l2_name == "Alpha, North" and rows["T1"].billing_weight is not None
+    assert rows["T2"].billing_weight is None and rows["T3"].l2_name == " Gamma "
+    assert rows["T1"].file_name == "a.csv" and rows["T3"].file_name == "b.csv"

@@ -94,3 +94,65 @@ def read_sheet(
         t = (types or {}).get(name)
         cols.append((cell.try_cast(t) if t else cell).alias(name))
     return body.select(*cols)
+
+
+def scan_csv_folder_multiline(spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
+    """Every *.csv file in a folder, where quoted cells may hold line breaks.
+
+    Spark's CSV reader applies one header to all the files it reads, and a
+    multi-line read cannot split a file, so files are grouped by their
+    header line (one small row per file) and each group is read on its own
+    with that header, then the groups are aligned by column name.  Each
+    file keeps its first 36 header columns; cells holding a null token are
+    null and Billing Weight becomes a decimal (null when unreadable).
+    Unlike the line-by-line scan there is no quarantine: Spark's reader
+    drops cells beyond the header and pads short records.  Returns
+    file_name plus the standard columns in snake case.
+    """
+    pattern = f"{folder.rstrip('/')}/*.csv"
+    lines = read_lines(spark, pattern)
+    headers = lines.filter(F.col("line_number") == 1).select("file_name", "line").collect()
+    by_header: dict[str, list[str]] = {}
+    for row in headers:
+        by_header.setdefault(row.line, []).append(f"{folder.rstrip('/')}/{row.file_name}")
+    standard = [snake_case(h) for h in terms.standard_header]
+    frames = []
+    for header_line, paths in sorted(by_header.items()):
+        names = spark.createDataFrame([(header_line,)], "line string").select(
+            field_values(raw_fields(F.col("line"))).alias("h")
+        ).first().h
+        kept = names[: terms.kept_columns]
+        schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
+        df = (
+            spark.read.options(
+                header="true",
+                multiLine="true",
+                quote='"',
+                escape='"',
+                ignoreLeadingWhiteSpace="false",
+                ignoreTrailingWhiteSpace="false",
+                nullValue="\u0000",
+                mode="PERMISSIVE",
+            )
+            .schema(schema)
+            .csv(sorted(paths))
+        )
+        cols = [F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0)).alias("file_name")]
+        for i, name in enumerate(kept):
+            cell = F.col(f"_c{i}")
+            cols.append(F.when(~cell.isin(*terms.null_tokens), cell).alias(snake_case(name)))
+        frames.append(df.select(*cols))
+    if not frames:
+        raise ValueError(f"no CSV files in {folder}")
+    table = frames[0]
+    for f in frames[1:]:
+        table = table.unionByName(f, allowMissingColumns=True)
+    for name in standard:
+        if name not in table.columns:
+            table = table.withColumn(name, F.lit(None).cast("string"))
+    table = table.withColumn(
+        "billing_weight",
+        F.when(F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("billing_weight").try_cast("decimal(18,6)")),
+    )
+    blank = F.greatest(*[F.col(c).isNotNull() for c in standard])
+    return table.filter(blank).select("file_name", *standard)
