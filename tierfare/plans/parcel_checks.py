@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierfare.config import DEFAULT_TERMS, BillingTerms
 from tierfare.functions.returns import is_return
 from tierfare.functions.weights import WEIGHT_TYPE, band_floor, billable_weight, rounded_weight, rounding_limit
+from tierfare.sources.tables import checked_broadcast
 
 MONEY_SUM_TYPE = "decimal(38,2)"
 KG_SUM_TYPE = "decimal(38,6)"
@@ -130,6 +131,11 @@ def duplicate_tracking_ids(parcels: DataFrame) -> DataFrame:
     )
 
 
+# Repeated-line hashes are shipped to every task when there are at most this
+# many (8 bytes each); beyond that the candidate filter becomes a shuffle join.
+REPEATED_HASH_LIMIT = 5_000_000
+
+
 def _row_hash(cols: list[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
@@ -138,12 +144,17 @@ def exact_repeat_lines(parcels: DataFrame) -> DataFrame:
     """Lines delivered twice in identical form (all columns equal, nulls equal).
 
     Rows are first grouped by a 64-bit hash of all columns, which shuffles
-    8 bytes per row; only rows whose hash repeats are grouped exactly.
+    8 bytes per row; the repeated hashes then filter the rows in place (by
+    broadcast when their number is checked to be small), and only those
+    candidate rows are grouped exactly.
     """
     cols = parcels.columns
     hashed = parcels.withColumn("_h", _row_hash(cols))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
+    # materialised once in the checkpoint folder: the size check and the filter read the same copy
+    repeated = (
+        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h").checkpoint()
+    )
+    candidates = hashed.join(checked_broadcast(repeated, REPEATED_HASH_LIMIT), "_h", "left_semi")
     return (
         candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -161,8 +172,9 @@ def overlapping_extract_lines(parcels: DataFrame) -> DataFrame:
         .agg(F.count_distinct("extract_file").alias("_files"))
         .filter(F.col("_files") >= 2)
         .select("_h")
+        .checkpoint()
     )
-    candidates = hashed.join(spread, "_h", "left_semi")
+    candidates = hashed.join(checked_broadcast(spread, REPEATED_HASH_LIMIT), "_h", "left_semi")
     return (
         candidates.groupBy(*cols)
         .agg(
