@@ -51,3 +51,10 @@ def test_rerun_is_a_no_op_and_keeps_the_published_version(spark, sf0001, scratch
     assert VersionedOutput(spark, root).current()["version"] == version
     assert first["total"] == sum(v for k, v in first.items() if k != "total")
     assert len(os.listdir(root.replace("file:", ""))) >= 2
+
+
+def test_unverified_counts_equal_verified_counts(spark, sf0001, scratch_dir):
+    run = BillingRun(BillingInputs.from_folder(spark, sf0001))
+    verified = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/v").collect()}
+    quick = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/q", verify=False).collect()}
+    assert verified == quick

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tierfare.plans.lanes import validate_lookup_keys
 from tierfare.plans.monthly import RATED_COLUMNS, TIER_REPORT_COLUMNS, BillingRun
+from tierfare.plans.reports import bucket_reconciliation
 from tierfare.sinks.bucket_files import (
     bucket_counts,
     export_bucket_files,
@@ -61,10 +62,18 @@ def export_run(run: BillingRun, root: str, compact: bool = False) -> str:
     )
 
 
-def monthly_export(run: BillingRun, root: str) -> DataFrame:
-    """Run the whole monthly export and reconcile the files written per bucket with the total."""
+def monthly_export(run: BillingRun, root: str, verify: bool = True, compact: bool = False) -> DataFrame:
+    """Run the whole monthly export and reconcile rows per bucket with the total.
+
+    With verify (the default) the counts come from reading the written files
+    back, which proves the files hold every row once; without it they come
+    from the same rollup as bucket_reconciliation, which costs no second
+    pass over the output.
+    """
     spark = run.inputs.parcels.sparkSession
-    version_dir = export_run(run, root)
+    version_dir = export_run(run, root, compact)
+    if not verify:
+        return bucket_reconciliation(run).select("bucket", "rows")
     manifest = file_manifest(spark, version_dir, _schema_without(run.rated, "bucket"))
     return bucket_counts(spark, manifest, run.terms)
 
