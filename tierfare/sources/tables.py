@@ -50,6 +50,23 @@ def checked_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, row_limit) else df
 
 
+# Results of lookup size checks, keyed by the lookups' files (name, size, time),
+# so jobs over the same sheets in one application check them once.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _files_fingerprint(frames: tuple[DataFrame, ...]) -> tuple | None:
+    from tierfare.sinks.storage import Storage
+
+    files = []
+    for df in frames:
+        names = df.inputFiles()
+        if not names:
+            return None
+        files.extend(names)
+    return tuple(Storage(frames[0].sparkSession).file_fingerprint(sorted(set(files))))
+
+
 @dataclass
 class BillingInputs:
     """The four inputs of a monthly run, as DataFrames."""
@@ -74,11 +91,18 @@ class BillingInputs:
     def lookups_are_small(self) -> bool:
         """True when every lookup sheet passed the broadcast size check."""
         limit = self.terms.broadcast_row_limit
+        fingerprint = _files_fingerprint(self.lookup_tables)
+        key = (fingerprint, limit) if fingerprint is not None else None
+        if key in _SIZE_CHECKS:
+            return _SIZE_CHECKS[key]
         counts = [df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")) for df in self.lookup_tables]
         combined = counts[0]
         for c in counts[1:]:
             combined = combined.unionByName(c)
-        return all(row.n <= limit for row in combined.collect())
+        small = all(row.n <= limit for row in combined.collect())
+        if key is not None:
+            _SIZE_CHECKS[key] = small
+        return small
 
     @property
     def lookup_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
