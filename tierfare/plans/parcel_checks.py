@@ -215,7 +215,9 @@ def heavy_hitter_shippers(parcels: DataFrame, share: float = 0.01) -> DataFrame:
     estimate equals the true count (within any error bound, never above).
     """
     counts = parcels.groupBy("legacy_shipper_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = parcels.agg(F.count(F.lit(1))).scalar()
+    # the total is summed from the same per-shipper counts, so the shuffle
+    # stage is shared and the parcels are read once
+    total = counts.agg(F.sum("lines_estimate")).scalar()
     return counts.filter(F.col("lines_estimate") >= total * F.lit(share))
 
 

@@ -216,7 +216,7 @@ def top_shippers(run: BillingRun, top: int = 20) -> DataFrame:
     parcels = run.inputs.parcels
     order = (F.desc("lines"), F.asc_nulls_first("legacy_shipper_id"))
     counts = parcels.groupBy("legacy_shipper_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = parcels.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("lines")).scalar()
     ranked = counts.orderBy(*order).limit(top)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     top_ids = F.broadcast(ranked.select(F.col("legacy_shipper_id").alias("_top_id")))
