@@ -230,3 +230,30 @@ def test_fold_text(spark):
     names = ["Port Kokama", "PORT KOKAMA", " Port  Kokama ", "Port\tKokama", "Port Kokama", "Port　Kokama"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert {r.f for r in df.select(fold_text(F.col("n")).alias("f")).collect()} == {"port kokama"}
+
+
+def test_validation_stops_the_run_on_duplicate_keys(spark, sf001):
+    from tierfare.plans.lanes import DuplicateLookupKeys
+
+    inputs = BillingInputs.from_folder(spark, sf001, DEFAULT_TERMS.with_options(validate_keys=True))
+    with pytest.raises(DuplicateLookupKeys):
+        BillingRun(inputs).priced
+
+
+def test_unique_lookups_keep_one_rated_row_per_line(spark, sf001):
+    inputs = BillingInputs.from_folder(spark, sf001)
+    areas = inputs.area_regions.dropDuplicates(["l2_name"])
+    tiers = inputs.volume_tiers.dropDuplicates(["dest_island"])
+    lanes = inputs.lane_rates.dropDuplicates(["ori_l2_name", "dest_l2_name"])
+    unique = BillingInputs(inputs.parcels, areas, tiers, lanes, inputs.terms.with_options(validate_keys=True))
+    assert BillingRun(unique).rated.count() == inputs.parcels.count()
+
+
+def test_round_top_is_idempotent(spark):
+    from tierfare.functions.weights import rounded_weight
+
+    weights = [None, "-2", "0", "0.3", "1.3", "1.3004", "2.7", "5.31", "95.7", "100.3"]
+    df = spark.createDataFrame([(None if w is None else D(w),) for w in weights], "w decimal(18,6)")
+    once = df.select(rounded_weight(F.col("w")).alias("w"))
+    twice = once.select(rounded_weight(F.col("w")).alias("w"))
+    assert [r.w for r in once.collect()] == [r.w for r in twice.collect()]

@@ -121,6 +121,8 @@ class BillingTerms:
     export_regions: tuple[str, ...] = EXPORT_REGIONS
     file_cap: int = 500_000
     top_band: str = "keep"
+    # fail before pricing when a lookup key matches more than one row
+    validate_keys: bool = False
     null_tokens: tuple[str, ...] = NULL_TOKENS
     standard_header: tuple[str, ...] = STANDARD_EXTRACT_HEADER
     kept_columns: int = 36

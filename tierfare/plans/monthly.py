@@ -216,8 +216,13 @@ class BillingRun:
         """Every parcel line with lane, tier, rate, weight, charges and bucket.
 
         Keeps all parcel columns, so per-shipper and per-hub reports can read
-        them from the same rows.
+        them from the same rows.  With validate_keys set, a lookup key that
+        matches more than one row stops the run here, before any pricing.
         """
+        if self.terms.validate_keys:
+            from tierfare.plans.lanes import require_unique_lookup_keys
+
+            require_unique_lookup_keys(self.inputs)
         return self.price_with(self.tier_lookup())
 
     def price_with(self, tiers: DataFrame) -> DataFrame:
