@@ -54,7 +54,9 @@ def monthly_export_from_raw_files(spark: SparkSession, tables_dir: str, root: st
 
     ingest = ExtractIngest(read_table(spark, tables_dir, EXTRACT_LINES))
     tables = BillingInputs.from_folder(spark, tables_dir)
-    tables.parcels = as_parcels(ingest.rows)
+    # the parsed lines feed several passes (volumes, pricing, files), so they
+    # are parsed once and kept in the cluster's checkpoint folder
+    tables.parcels = as_parcels(ingest.rows).checkpoint()
     run = BillingRun(tables)
     export.export_run(run, root or output_root(spark, "monthly_export_from_raw_files"))
     return bucket_reconciliation(run)
