@@ -157,7 +157,17 @@ class BillingRun:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return region_statistics(self.regioned)
+        """Region statistics, computed once and kept in the checkpoint folder.
+
+        The table has one row per region; both the tier report and the
+        batch's band floor read this copy, so the parcels are scanned once
+        for the counts and once for pricing, and the pricing plan does not
+        carry the counting plan in its lineage.
+        """
+        stats = region_statistics(self.regioned)
+        if self.inputs.parcels.sparkSession.sparkContext.getCheckpointDir():
+            stats = stats.checkpoint()
+        return stats
 
     @cached_property
     def volumes(self) -> DataFrame:
