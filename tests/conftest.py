@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -43,11 +42,6 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
-
-
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
