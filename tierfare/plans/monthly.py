@@ -37,6 +37,7 @@ from tierfare.functions.text import lane_key
 from tierfare.functions.tiers import THRESHOLD_COLUMNS, assign_tier, select_by_tier, thresholds_missing
 from tierfare.functions.weights import band_floor, billable_weight
 from tierfare.operators.lookups import RATE_TEXT_COLUMNS, region_pairs
+from tierfare.session import has_checkpoint_dir
 from tierfare.sources.tables import BillingInputs
 
 CHARGE_TYPE = "decimal(38,6)"
@@ -165,7 +166,7 @@ class BillingRun:
         carry the counting plan in its lineage.
         """
         stats = region_statistics(self.regioned)
-        if self.inputs.parcels.sparkSession.sparkContext.getCheckpointDir():
+        if has_checkpoint_dir(self.inputs.parcels.sparkSession):
             stats = stats.checkpoint()
         return stats
 

@@ -31,3 +31,13 @@ def billing_session(app_name: str = "tierfare", shuffle_partitions: int | None =
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when the session names a checkpoint folder (setting or SparkContext)."""
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False

@@ -64,7 +64,11 @@ def _files_fingerprint(frames: tuple[DataFrame, ...]) -> tuple | None:
         if not names:
             return None
         files.extend(names)
-    return tuple(Storage(frames[0].sparkSession).file_fingerprint(sorted(set(files))))
+    try:
+        return tuple(Storage(frames[0].sparkSession).file_fingerprint(sorted(set(files))))
+    except Exception:
+        # no file system access from this session: check the sizes every time
+        return None
 
 
 @dataclass
