@@ -79,9 +79,13 @@ def test_multiline_cells_in_drifting_files(spark, scratch_dir):
         'Tracking ID,Billing Weight,L2 Name,Remarks\nT1,1.5,"Alpha, North","two\nlines"\nT2,NA,Beta,\n,,,\n',
         encoding="utf-8",
     )
-    (target / "b.csv").write_text("L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2,5\n", encoding="utf-8")
-    rows = {r.tracking_id: r for r in scan_csv_folder_multiline(spark, str(target)).collect()}
+    (target / "b.csv").write_text(
+        'L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2,5\nDelta,T4,"1,5"\n', encoding="utf-8"
+    )
+    good, bad = scan_csv_folder_multiline(spark, str(target))
+    rows = {r.tracking_id: r for r in good.collect()}
     assert set(rows) == {"T1", "T2", "T3"}
+    assert [(r.tracking_id, r.weight_text, r.reason) for r in bad.collect()] == [("T4", "1,5", "bad_weight")]
     assert rows["T1"].l2_name == "Alpha, North" and rows["T1"].billing_weight is not None
     assert rows["T2"].billing_weight is None and rows["T3"].l2_name == " Gamma "
     assert rows["T1"].file_name == "a.csv" and rows["T3"].file_name == "b.csv"

@@ -96,7 +96,9 @@ def read_sheet(
     return body.select(*cols)
 
 
-def scan_csv_folder_multiline(spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
+def scan_csv_folder_multiline(
+    spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS
+) -> tuple[DataFrame, DataFrame]:
     """Every *.csv file in a folder, where quoted cells may hold line breaks.
 
     Spark's CSV reader applies one header to all the files it reads, and a
@@ -105,9 +107,11 @@ def scan_csv_folder_multiline(spark: SparkSession, folder: str, terms: BillingTe
     with that header, then the groups are aligned by column name.  Each
     file keeps its first 36 header columns; cells holding a null token are
     null and Billing Weight becomes a decimal (null when unreadable).
-    Unlike the line-by-line scan there is no quarantine: Spark's reader
-    drops cells beyond the header and pads short records.  Returns
-    file_name plus the standard columns in snake case.
+    Spark's reader drops cells beyond the header and pads short records, so
+    the only lines set aside are those whose Billing Weight is not a number.
+    Returns (rows, quarantine): rows hold file_name plus the standard columns
+    in snake case; the quarantine names the file, tracking id, weight text
+    and reason.
     """
     pattern = f"{folder.rstrip('/')}/*.csv"
     lines = read_lines(spark, pattern)
@@ -150,9 +154,11 @@ def scan_csv_folder_multiline(spark: SparkSession, folder: str, terms: BillingTe
     for name in standard:
         if name not in table.columns:
             table = table.withColumn(name, F.lit(None).cast("string"))
-    table = table.withColumn(
-        "billing_weight",
-        F.when(F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("billing_weight").try_cast("decimal(18,6)")),
-    )
     blank = F.greatest(*[F.col(c).isNotNull() for c in standard])
-    return table.filter(blank).select("file_name", *standard)
+    table = table.filter(blank)
+    readable = F.col("billing_weight").isNull() | F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    rows = table.filter(readable).withColumn("billing_weight", F.col("billing_weight").try_cast("decimal(18,6)"))
+    quarantine = table.filter(~readable).select(
+        "file_name", "tracking_id", F.col("billing_weight").alias("weight_text"), F.lit("bad_weight").alias("reason")
+    )
+    return rows.select("file_name", *standard), quarantine
