@@ -13,7 +13,8 @@ on the original vectors, in the order of their components.
 
 Defined cases: vectors that are null, zero or hold null or non-finite
 components take no part, nor do those of another length than the first sampled
-one's; rows that repeat are rows of their own; a query with fewer candidates
+one's or rows without a key; rows that repeat are rows of their own, but a
+query never meets rows of its own key; a query with fewer candidates
 than asked for gets all of them.
 """
 
@@ -155,7 +156,7 @@ def nearest(vectors: DataFrame, queries: Column, key: str, vector: str, k: int,
     """(query_id, rank, `key`, score): the k nearest other rows of every row that `queries` selects."""
     spark = vectors.sparkSession
     data = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
-    data = data.filter(usable(F.col("vector")))
+    data = data.filter(F.col("id").isNotNull() & usable(F.col("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x, F.sqrt)
     sample = [r["vector"] for r in data.orderBy(F.xxhash64("id", "vector")).limit(SAMPLE_ROWS).select("vector").collect()]
     if not sample:

@@ -203,11 +203,17 @@ def model_folder(spark: SparkSession) -> str:
 
 
 def discounts(n: np.ndarray) -> tuple[float, float, float, float]:
-    """What is taken from counts of 0, 1, 2 and more, from how many counts are 1 to 4."""
+    """What is taken from counts of 0, 1, 2 and more, from how many counts are 1 to 4.
+
+    A corpus too small to tell gets fixed discounts, so unseen words keep a chance.
+    """
     n1, n2, n3, n4 = (float(x) for x in n)
-    share = n1 / (n1 + 2 * n2) if n1 else 0.0
-    plain = [k - (k + 1) * share * more / own if own else 0.0 for k, own, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    return 0.0, *(min(max(d, 0.0), float(k)) for k, d in enumerate(plain, 1))
+    if min(n1, n2, n3, n4) > 0:
+        share = n1 / (n1 + 2 * n2)
+        found = 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3
+        if min(found) > 0:
+            return 0.0, *found
+    return 0.0, 0.5, 1.0, 1.5
 
 
 @cache
