@@ -65,7 +65,9 @@ def test_sheet_with_banner_and_blank_cells(spark, scratch_dir):
     typed = read_sheet(spark, str(path), header_line=2, rename={"Intra Jawo?": "intra_island"})
     assert typed.columns == ["ori_l2_name", "dest_l2_name", "existing_rate", "intra_island"]
     assert typed.filter(F.col("existing_rate").isNull()).count() == 1
-    assert keep_positions(typed, [1, 3, 9]).columns == ["dest_l2_name", "intra_island"]
+    assert keep_positions(typed, [1, 3]).columns == ["dest_l2_name", "intra_island"]
+    with pytest.raises(ValueError, match="9"):
+        keep_positions(typed, [1, 3, 9])
     assert drop_blank_rows(typed.select("existing_rate", "intra_island")).count() == 1
 
 
@@ -80,12 +82,15 @@ def test_multiline_cells_in_drifting_files(spark, scratch_dir):
         encoding="utf-8",
     )
     (target / "b.csv").write_text(
-        'L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2,5\nDelta,T4,"1,5"\n', encoding="utf-8"
+        'L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2\nDelta,T4,"1,5"\nDelta,T5,2,5\n', encoding="utf-8"
     )
     good, bad = scan_csv_folder_multiline(spark, str(target))
     rows = {r.tracking_id: r for r in good.collect()}
     assert set(rows) == {"T1", "T2", "T3"}
-    assert [(r.tracking_id, r.weight_text, r.reason) for r in bad.collect()] == [("T4", "1,5", "bad_weight")]
+    assert sorted((r.tracking_id, r.weight_text, r.reason) for r in bad.collect()) == [
+        ("T4", "1,5", "bad_weight"),
+        ("T5", "2", "too_many_fields"),
+    ]
     assert rows["T1"].l2_name == "Alpha, North" and rows["T1"].billing_weight is not None
     assert rows["T2"].billing_weight is None and rows["T3"].l2_name == " Gamma "
     assert rows["T1"].file_name == "a.csv" and rows["T3"].file_name == "b.csv"

@@ -58,3 +58,40 @@ def test_unverified_counts_equal_verified_counts(spark, sf0001, scratch_dir):
     verified = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/v").collect()}
     quick = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/q", verify=False).collect()}
     assert verified == quick
+
+
+def test_a_month_without_parcels_counts_zero_in_every_bucket(spark, sf0001, scratch_dir):
+    inputs = BillingInputs.from_folder(spark, sf0001)
+    inputs.parcels.limit(0).write.parquet(f"{scratch_dir}/parcels.parquet")
+    inputs.parcels = spark.read.parquet(f"{scratch_dir}/parcels.parquet")
+    run = BillingRun(inputs)
+    counts = [tuple(r) for r in monthly_export(run, f"{scratch_dir}/out").collect()]
+    assert len(counts) == 15 and all(rows == 0 for _, rows in counts)
+
+
+def test_files_resolve_from_the_output_root_and_buckets_are_recorded(spark, sf0001, scratch_dir):
+    run = BillingRun(BillingInputs.from_folder(spark, sf0001))
+    files = export_files_report(run, f"{scratch_dir}/out").collect()
+    assert files and all(os.path.exists(f"{scratch_dir}/out/{r.file}") or "%" in r.file for r in files)
+    version = VersionedOutput(spark, f"{scratch_dir}/out").current_path().replace("file:", "")
+    assert len([n for n in os.listdir(f"{version}/_done") if not n.startswith(".")]) == len({r.bucket for r in files})
+
+
+def test_changed_raw_lines_are_exported_anew(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tierfare.jobs.export import monthly_export_from_raw_files
+    from tierfare.sources.tables import read_table
+
+    for name in ("parcels", "area_regions", "volume_tiers", "lane_rates"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    lines = read_table(spark, sf0001, "extract_lines")
+    totals, versions = [], set()
+    for part in (lines, lines.filter(F.col("line_number") <= 8)):
+        part.write.mode("overwrite").parquet(f"{scratch_dir}/extract_lines.parquet")
+        found = {r.bucket: r.rows for r in monthly_export_from_raw_files(spark, scratch_dir, f"{scratch_dir}/out").collect()}
+        out = VersionedOutput(spark, f"{scratch_dir}/out")
+        versions.add(out.current()["version"])
+        totals.append(found["total"])
+        assert os.path.exists(f"{out.current_path().replace('file:', '')}/_quarantine")
+    assert totals[0] > totals[1] and len(versions) == 2

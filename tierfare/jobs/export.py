@@ -52,11 +52,17 @@ def monthly_export_from_raw_files(spark: SparkSession, tables_dir: str, root: st
     from tierfare.sources.extract_files import ExtractIngest, as_parcels
     from tierfare.sources.tables import EXTRACT_LINES, BillingInputs, read_table
 
-    ingest = ExtractIngest(read_table(spark, tables_dir, EXTRACT_LINES))
+    lines = read_table(spark, tables_dir, EXTRACT_LINES)
+    ingest = ExtractIngest(lines)
     tables = BillingInputs.from_folder(spark, tables_dir)
     # the parsed lines feed several passes (volumes, pricing, files), so they
     # are parsed once and kept in the cluster's checkpoint folder
     tables.parcels = as_parcels(ingest.rows).checkpoint()
     run = BillingRun(tables)
-    export.export_run(run, root or output_root(spark, "monthly_export_from_raw_files"))
+    export.export_run(
+        run,
+        root or output_root(spark, "monthly_export_from_raw_files"),
+        parcel_source=lines,
+        extra_outputs={"_quarantine": lambda path: ingest.quarantine.write.parquet(path)},
+    )
     return bucket_reconciliation(run)

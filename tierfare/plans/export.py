@@ -40,24 +40,28 @@ def read_tier_report_file(run: BillingRun, path: str) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(Window.orderBy("_seq")).cast("bigint")).drop("_seq")
 
 
-def export_run(run: BillingRun, root: str, compact: bool = False) -> str:
+def export_run(
+    run: BillingRun, root: str, compact: bool = False, parcel_source: DataFrame | None = None, extra_outputs: dict | None = None
+) -> str:
     """Write (or resume) the month's export under root and return its version folder.
 
     compact=True regroups rows by bucket before writing so files come out
     near the cap (one extra shuffle; worth it when the input has many more
-    tasks than the output needs files).
+    tasks than the output needs files).  When the parcels were derived,
+    parcel_source is the table they come from: a run is known by its files.
+    extra_outputs are written beside the tier report, by folder name.
     """
     spark = run.inputs.parcels.sparkSession
     inputs = run.inputs
     key = run_key(
-        spark, [inputs.parcels, inputs.area_regions, inputs.volume_tiers, inputs.lane_rates], run.terms, "monthly_export"
+        spark, [parcel_source or inputs.parcels, inputs.area_regions, inputs.volume_tiers, inputs.lane_rates], run.terms, "monthly_export"
     )
     return export_bucket_files(
         run.rated,
         root,
         key,
         run.terms.file_cap,
-        extra_outputs={TIER_REPORT_FOLDER: lambda path: write_tier_report_file(run, path)},
+        extra_outputs={TIER_REPORT_FOLDER: lambda path: write_tier_report_file(run, path), **(extra_outputs or {})},
         compact=compact,
     )
 

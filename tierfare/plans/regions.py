@@ -133,7 +133,10 @@ def delivery_lead_time_by_region(inputs: BillingInputs) -> DataFrame:
     rows = regioned(inputs, current_state(inputs.parcels)).filter(F.col("region").isNotNull())
     delivered = F.col("delivery_date").isNotNull()
     negative = delivered & (F.col("delivery_date") < F.col("create_time"))
-    hours = (F.unix_micros(F.col("delivery_date").cast("timestamp")) - F.unix_micros(F.col("create_time").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # the difference of two wall times, whatever the session's time zone
+    took = F.col("delivery_date") - F.col("create_time")
+    seconds = F.extract(F.lit("DAY"), took) * 86400 + F.extract(F.lit("HOUR"), took) * 3600 + F.extract(F.lit("MINUTE"), took) * 60
+    hours = (seconds + F.extract(F.lit("SECOND"), took)).cast("double") / 3600
     ok_hours = F.when(delivered & ~negative, hours)
     return rows.groupBy("region").agg(
         F.count(F.lit(1)).alias("parcels"),
@@ -300,11 +303,13 @@ def month_to_date_tiers(run: BillingRun) -> DataFrame:
     running = Window.partitionBy("region").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
     filled = filled.withColumn("volume", F.sum(F.coalesce("_n", F.lit(0))).over(running))
     filled = filled.filter(F.col("volume") > 0)
+    # the volume before is taken per region, since a region may have two threshold rows
+    filled = filled.withColumn("_before", F.lag("volume").over(Window.partitionBy("region").orderBy("_i")))
     thresholds = inputs.lookup(inputs.volume_tiers).select("dest_island", *THRESHOLD_COLUMNS)
     tiered = filled.join(thresholds, filled["region"] == thresholds["dest_island"], "left")
     tiered = tiered.withColumn(
         "tier", assign_tier(F.col("volume"), [F.col(c) for c in THRESHOLD_COLUMNS], run.terms)
     )
-    previous = Window.partitionBy("region", "dest_island").orderBy("_i")
-    changed = F.coalesce(F.lag("tier").over(previous) != F.col("tier"), F.lit(False))
+    earlier = assign_tier(F.col("_before"), [F.col(c) for c in THRESHOLD_COLUMNS], run.terms)
+    changed = F.col("_before").isNotNull() & (earlier != F.col("tier"))
     return tiered.select("extract_file", "region", "volume", "tier", changed.alias("tier_changed"))

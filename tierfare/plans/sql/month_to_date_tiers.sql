@@ -16,7 +16,7 @@ running AS (
     FROM grid g LEFT JOIN per_file p ON p.region = g.region AND p.i = g.i
 ),
 tiered AS (
-    SELECT r.*, t.dest_island,
+    SELECT r.*, t.sheet_row,
         CASE
             WHEN r.volume < t.tier_1 THEN 'Existing Rate'
             WHEN r.volume >= t.tier_1 AND r.volume < t.tier_2 THEN 'Tier 1 Rate'
@@ -25,9 +25,9 @@ tiered AS (
             WHEN r.volume >= t.tier_4 AND r.volume < t.tier_5 THEN 'Tier 4 Rate'
             ELSE 'Tier 5 Rate'
         END AS tier
-    FROM running r LEFT JOIN volume_tiers t ON r.region = t.dest_island
+    FROM running r LEFT JOIN (SELECT *, row_number() OVER () AS sheet_row FROM volume_tiers) t ON r.region = t.dest_island
     WHERE r.volume > 0
 )
 SELECT extract_file, region, CAST(volume AS BIGINT) AS volume, tier,
-    coalesce(lag(tier) OVER (PARTITION BY region, dest_island ORDER BY i) <> tier, false) AS tier_changed
+    coalesce(lag(tier) OVER (PARTITION BY region, sheet_row ORDER BY i) <> tier, false) AS tier_changed
 FROM tiered

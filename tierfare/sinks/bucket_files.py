@@ -9,9 +9,9 @@ The export is restartable.  A run writes into a version folder named after
 its run key (a fingerprint of the inputs and terms).  Each attempt writes
 the buckets that are not yet in place into a private attempt folder; once
 Spark has committed the attempt, each bucket folder is moved into the
-version folder with one atomic rename.  A bucket folder in place is
-therefore complete, a stopped attempt leaves only hidden files, and a
-restart writes just the missing buckets.  When every bucket is in place the
+version folder with one atomic rename and recorded as done.  A stopped
+attempt leaves hidden files and at most one unrecorded bucket folder, and a
+restart writes just the buckets without a record.  When every bucket is in place the
 version is published as the current output.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,10 @@ def run_key(spark: SparkSession, inputs: list[DataFrame], terms: BillingTerms, l
     """Deterministic identity of a run: its input files (name, size, time) and its terms."""
     files: list[str] = []
     for df in inputs:
-        files.extend(df.inputFiles())
+        names = df.inputFiles()
+        if not names:
+            raise ValueError("a run is known by its input files, and one of its inputs has none")
+        files.extend(names)
     fingerprint = Storage(spark).file_fingerprint(sorted(set(files)))
     digest = hashlib.sha256(json.dumps([label, fingerprint, repr(terms)]).encode("utf-8")).hexdigest()
     return digest[:20]
@@ -134,7 +138,8 @@ def export_bucket_files(
             staged = f"{version_dir}/_attempts/{VersionedOutput.new_version_id()}-{name}"
             write(staged)
             storage.rename(staged, target)
-    done = set(bucket_folders(storage, version_dir))
+    # a bucket is complete once its record stands in _done, written after its folder was moved
+    done = {unquote(name) for name in storage.list_names(f"{version_dir}/_done")}
     complete_marker = f"{version_dir}/_buckets_complete"
     if not storage.exists(complete_marker):
         todo = rated.filter(~F.col("bucket").isin(*sorted(done))) if done else rated
@@ -143,8 +148,12 @@ def export_bucket_files(
         attempt = f"{version_dir}/_attempts/{VersionedOutput.new_version_id()}"
         write_csv(todo, attempt, cap=cap, partition_by="bucket")
         for bucket, folder in bucket_folders(storage, attempt).items():
-            if bucket not in done:
-                storage.rename(folder, f"{version_dir}/bucket={bucket}")
+            target = f"{version_dir}/bucket={bucket}"
+            if storage.exists(target):
+                # left by a run that stopped before it recorded the bucket
+                storage.rename(target, f"{attempt}-unrecorded/bucket={bucket}")
+            storage.rename(folder, target)
+            storage.write_text(f"{version_dir}/_done/{quote(bucket)}", "")
         storage.write_text(complete_marker, "")
     current = out.current()
     if current is None or current.get("version") != key:
@@ -153,14 +162,13 @@ def export_bucket_files(
 
 
 def file_manifest(spark: SparkSession, version_dir: str, schema: T.StructType) -> DataFrame:
-    """One row per written file: bucket, path relative to the version folder, data rows."""
+    """One row per written file: bucket, path relative to the output root, data rows."""
+    if not bucket_folders(Storage(spark), version_dir):
+        return spark.createDataFrame([], "bucket string, file string, rows bigint")
     files = read_csv(spark, f"{version_dir}/bucket=*", schema).select(F.input_file_name().alias("_file"))
-    prefix = version_dir.rstrip("/") + "/"
-    rel = F.regexp_extract(F.col("_file"), r"(bucket=[^/]+/[^/]+)$", 1)
+    rel = F.regexp_extract(F.col("_file"), r"([^/]+/bucket=[^/]+/[^/]+)$", 1)
     return files.groupBy("_file").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.regexp_extract(rel, r"^bucket=([^/]+)/", 1).alias("bucket"),
-        F.when(rel != "", rel).otherwise(F.replace(F.col("_file"), F.lit(prefix), F.lit(""))).alias("file"),
-        "rows",
+        F.regexp_extract(rel, r"/bucket=([^/]+)/", 1).alias("bucket"), rel.alias("file"), "rows"
     )
 
 

@@ -63,10 +63,11 @@ class Storage:
                 out.append(str(s.getPath().toString()))
         return sorted(out)
 
-    def rename(self, src: str, dst: str) -> bool:
-        """Atomic move of a file or folder (a directory rename on HDFS and local file systems)."""
+    def rename(self, src: str, dst: str) -> None:
+        """Atomic move of a file or folder (a directory rename on HDFS and local file systems); fails if refused."""
         self.mkdirs(str(self._path(dst).getParent().toString()))
-        return bool(self._fs(src).rename(self._path(src), self._path(dst)))
+        if not self._fs(src).rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file; fails if it exists, so a record is never overwritten."""

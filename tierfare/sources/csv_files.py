@@ -53,8 +53,11 @@ def scan_csv_folder(spark: SparkSession, folder: str, terms: BillingTerms = DEFA
 
 
 def keep_positions(df: DataFrame, positions: list[int]) -> DataFrame:
-    """Keep columns by their 0-based position; positions past the last column are skipped."""
-    return df.select(*[df.columns[i] for i in positions if i < len(df.columns)])
+    """Keep columns by their 0-based position; a position past the last column is an error."""
+    missing = [i for i in positions if i >= len(df.columns)]
+    if missing:
+        raise ValueError(f"no columns at positions {missing}: the table has {len(df.columns)}")
+    return df.select(*[df.columns[i] for i in positions])
 
 
 def drop_blank_rows(df: DataFrame) -> DataFrame:
@@ -107,8 +110,9 @@ def scan_csv_folder_multiline(
     with that header, then the groups are aligned by column name.  Each
     file keeps its first 36 header columns; cells holding a null token are
     null and Billing Weight becomes a decimal (null when unreadable).
-    Spark's reader drops cells beyond the header and pads short records, so
-    the only lines set aside are those whose Billing Weight is not a number.
+    Short records are padded.  A record with a filled cell beyond its header
+    is set aside as too_many_fields, since its cells may have shifted (a bare
+    2,5 is two cells), and one whose Billing Weight is not a number as bad_weight.
     Returns (rows, quarantine): rows hold file_name plus the standard columns
     in snake case; the quarantine names the file, tracking id, weight text
     and reason.
@@ -126,7 +130,8 @@ def scan_csv_folder_multiline(
             field_values(raw_fields(F.col("line"))).alias("h")
         ).first().h
         kept = names[: terms.kept_columns]
-        schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
+        # one column more than the header shows what would be cut off
+        schema = ", ".join(f"`_c{i}` string" for i in range(len(names) + 1))
         df = (
             spark.read.options(
                 header="true",
@@ -145,7 +150,7 @@ def scan_csv_folder_multiline(
         for i, name in enumerate(kept):
             cell = F.col(f"_c{i}")
             cols.append(F.when(~cell.isin(*terms.null_tokens), cell).alias(snake_case(name)))
-        frames.append(df.select(*cols))
+        frames.append(df.select(*cols, F.col(f"_c{len(names)}").isNotNull().alias("_too_many")))
     if not frames:
         raise ValueError(f"no CSV files in {folder}")
     table = frames[0]
@@ -155,10 +160,14 @@ def scan_csv_folder_multiline(
         if name not in table.columns:
             table = table.withColumn(name, F.lit(None).cast("string"))
     blank = F.greatest(*[F.col(c).isNotNull() for c in standard])
-    table = table.filter(blank)
-    readable = F.col("billing_weight").isNull() | F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    table = table.filter(blank | F.col("_too_many"))
+    number = F.col("billing_weight").isNull() | F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    readable = number & ~F.col("_too_many")
     rows = table.filter(readable).withColumn("billing_weight", F.col("billing_weight").try_cast("decimal(18,6)"))
     quarantine = table.filter(~readable).select(
-        "file_name", "tracking_id", F.col("billing_weight").alias("weight_text"), F.lit("bad_weight").alias("reason")
+        "file_name",
+        "tracking_id",
+        F.col("billing_weight").alias("weight_text"),
+        F.when(F.col("_too_many"), "too_many_fields").otherwise("bad_weight").alias("reason"),
     )
     return rows.select("file_name", *standard), quarantine

@@ -108,6 +108,8 @@ def tier_alert_stream(
             "volume",
         )
         fresh = tiered.filter((F.col("tier") != terms.tier_labels[0]) & (F.col("volume") > 0))
+        # a region with two threshold rows may reach a tier by both
+        fresh = fresh.dropDuplicates(["region", "tier"])
         earlier = all_batches(spark, output)
         if earlier is not None:
             fresh = fresh.join(earlier.select("region", "tier"), ["region", "tier"], "left_anti")
@@ -140,14 +142,15 @@ def daily_volume_watermark_stream(
     """
     pairs = F.broadcast(region_pairs(area_regions))
     stream = with_volume_region(parcel_stream(spark, landing, schema), pairs).withColumn(
-        "_event", F.col("create_time").cast("timestamp")
+        # wall time read as UTC, so that days begin at midnight in every session time zone
+        "_event", F.concat(F.col("create_time").cast("string"), F.lit("Z")).cast("timestamp")
     )
     daily = (
         stream.filter(F.col("volume_region").isNotNull())
         .withWatermark("_event", lateness)
         .groupBy(F.col("volume_region").alias("region"), F.window("_event", "1 day").alias("_day"))
         .agg(F.count(F.lit(1)).alias("lines"), F.count("tracking_id").alias("volume"))
-        .select("region", F.to_date(F.col("_day.start")).alias("day"), "lines", "volume")
+        .select("region", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("_day.start") / 86400).cast("int")).alias("day"), "lines", "volume")
     )
     query = (
         daily.writeStream.outputMode("append")
