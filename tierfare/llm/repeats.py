@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierfare.llm.text import whole, words
-from tierfare.sources.tables import read_table
+from tierfare.sources.tables import checked_broadcast, read_table
 
 WINDOW = 20
 CELL_BITS = 29  # cells in each row of the sketch, as a power of two
 SLICE_BITS = 23  # cells that are merged together
 ROWS = 2
-CHUNK = 3_000_000  # windows held at once
+CHUNK = 1_500_000  # windows held at once
+BROADCAST_ROWS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,52 +73,61 @@ def cells(found: np.ndarray, row: int) -> np.ndarray:
     return (found >> np.uint64(row * (64 - CELL_BITS))) & np.uint64((1 << CELL_BITS) - 1)
 
 
-def _packed(bits: np.ndarray) -> bytes:
-    return pa.compress(bits.tobytes(), codec="zstd", asbytes=True)
+def _packed(at: np.ndarray) -> bytes:
+    """Sorted cells of a slice as compressed gaps."""
+    gaps = np.diff(at, prepend=0).astype(np.uint32)
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True) if len(at) else b""
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, (1 << SLICE_BITS) // 8, codec="zstd", asbytes=True), np.uint8)
+def _bitmap(data: bytes, cells: int) -> np.ndarray:
+    """The bitmap of a slice from its packed cells."""
+    bits = np.zeros(1 << SLICE_BITS, bool)
+    if cells:
+        planes = np.frombuffer(pa.decompress(data, 4 * cells, codec="zstd", asbytes=True), np.uint8).reshape(4, cells)
+        bits[np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel())] = True
+    return np.packbits(bits)
 
 
-def sketch(rows: DataFrame, width: int) -> np.ndarray:
-    """Merged sketch of all windows: per row a bitmap of the cells that count two or more.
+def sketch(rows: DataFrame, width: int) -> list[tuple[bytes, int]]:
+    """Merged sketch of all windows: for each slice the cells that count two or more, packed.
 
-    Its size is fixed by ROWS and CELL_BITS, whatever the corpus.
+    Its size is limited by ROWS and CELL_BITS, whatever the corpus.
     """
+    edges = np.arange((1 << CELL_BITS - SLICE_BITS) + 1, dtype=np.uint64) << np.uint64(SLICE_BITS)
+    slices = len(edges) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, _, _ in chunks(batches, width):
             for row in range(ROWS):
                 own = np.sort(cells(found, row))
-                again = own[1:][own[1:] == own[:-1]]
-                edges = np.arange((1 << CELL_BITS - SLICE_BITS) + 1, dtype=np.uint64) << np.uint64(SLICE_BITS)
-                parts = [np.searchsorted(x, edges) for x in (own, again)]
-                for i in range(len(edges) - 1):
-                    maps = []
-                    for x, at in zip((own, again), parts):
-                        bits = np.zeros(1 << SLICE_BITS, bool)
-                        bits[x[at[i] : at[i + 1]] - edges[i]] = True
-                        maps.append(_packed(np.packbits(bits)))
-                    yield pa.RecordBatch.from_pydict({"slice": [row * (len(edges) - 1) + i], "seen": [maps[0]], "again": [maps[1]]})
+                twice = own[1:] == own[:-1]
+                again = np.unique(own[1:][twice])
+                seen = own[np.append(True, ~twice)]
+                parts = [np.split(x, np.searchsorted(x, edges[1:-1])) for x in (seen, again)]
+                packed = {"slice": [row * slices + i for i in range(slices)]}
+                for name, part in zip(("seen", "again"), parts):
+                    packed[name] = [_packed(x - edge) for x, edge in zip(part, edges)]
+                    packed[f"n_{name}"] = [len(x) for x in part]
+                yield pa.RecordBatch.from_pydict(packed)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for at, seen, again in zip(*[c.to_pylist() for c in batch.columns]):
-                seen, again = _unpacked(seen), _unpacked(again)
+            for at, seen, n_seen, again, n_again in zip(*[c.to_pylist() for c in batch.columns]):
+                seen, again = _bitmap(seen, n_seen), _bitmap(again, n_again)
                 if at in merged:
                     before, twice = merged[at]
                     seen, again = seen | before, again | twice | (seen & before)
                 merged[at] = seen, again
         for at, (_, again) in merged.items():
-            yield pa.RecordBatch.from_pydict({"slice": [at], "again": [_packed(again)]})
+            full = np.flatnonzero(np.unpackbits(again))
+            yield pa.RecordBatch.from_pydict({"slice": [at], "again": [_packed(full)], "n": [len(full)]})
 
-    parts = rows.mapInArrow(count, "slice bigint, seen binary, again binary").repartition("slice")
-    table = np.zeros((ROWS << CELL_BITS - SLICE_BITS, (1 << SLICE_BITS) // 8), np.uint8)
-    for part in parts.mapInArrow(merge, "slice bigint, again binary").toLocalIterator():
-        table[part["slice"]] = _unpacked(bytes(part["again"]))
-    return table.reshape(ROWS, -1)
+    parts = rows.mapInArrow(count, "slice bigint, seen binary, n_seen bigint, again binary, n_again bigint").repartition("slice")
+    merged = [(b"", 0)] * (ROWS * slices)
+    for part in parts.mapInArrow(merge, "slice bigint, again binary, n bigint").toLocalIterator():
+        merged[part["slice"]] = bytes(part["again"]), part["n"]
+    return merged
 
 
 def estimated_repeated(found: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -134,11 +144,12 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     hashes = F.transform(words(text), lambda w: F.xxhash64(w))
     lowest = F.lit(-(1 << 63)).cast("bigint")
     rows = docs.select(F.coalesce(F.col(key).cast("bigint"), lowest).alias("key"), hashes.alias("hashes"))
-    table = docs.sparkSession.sparkContext.broadcast(sketch(rows, width))
+    repeated = docs.sparkSession.sparkContext.broadcast(sketch(rows, width))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.concatenate([_bitmap(*part) for part in repeated.value]).reshape(ROWS, -1)
         for found, keys, start in chunks(batches, width):
-            maybe = estimated_repeated(found, table.value)
+            maybe = estimated_repeated(found, table)
             found, keys, start = found[maybe], keys[maybe], start[maybe]
             order = np.lexsort((start, keys, found))
             found, keys, start = found[order], keys[order], start[order]
@@ -147,7 +158,10 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
             # rows of equal key and start are the same place, not a later one
             same = np.zeros(len(found), bool)
             same[1:] = later[1:] & (keys[1:] == keys[:-1]) & (start[1:] == start[:-1])
-            found, keys, start, later = found[~same], keys[~same], start[~same], later[~same]
+            # back in the order of the texts, in which the rows compress well
+            order = np.argsort(order, kind="stable")
+            order = order[~same[order]]
+            found, keys, start, later = found[order], keys[order], start[order], later[order]
             spread = found + np.where(later, np.arange(len(found), dtype=np.uint64) * MIX, np.uint64(0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(spread.view(np.int64)), pa.array(keys), pa.array(start.astype(np.int32)), pa.array(later)],
@@ -164,8 +178,13 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
     """(`key`, n_words, n_removed, kept): each document's words without the repeated passages."""
-    found = repeated_windows(docs, key, text, width).select(F.col(key).alias("_key"), "starts")
-    rows = docs.select(F.col(key), whole(text).alias("text")).join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
+    found = repeated_windows(docs, key, text, width).select(F.col(key).alias("_key"), "starts").checkpoint()
+    # texts without repeats stay where they are; only the others meet their places
+    keys = checked_broadcast(found.select("_key").distinct(), BROADCAST_ROWS)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    texts = docs.select(F.col(key), whole(text).alias("text"))
+    clean = texts.join(keys, same, "left_anti").withColumn("starts", F.lit(None).cast("array<int>"))
+    rows = texts.join(keys, same, "left_semi").join(found, same).select(key, "text", "starts").union(clean)
 
     @F.arrow_udf("struct<kept:string,removed:bigint>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
