@@ -4,13 +4,13 @@ A text's k-mers are its five-word shingles, labelled with their occurrence so
 that repeats count.  Each of UNITS random orders picks the PICKED smallest and
 keeps them as they stand in the text: texts agree in a unit only if they share
 these shingles in the same order, which follows edit similarity rather than
-set overlap.  Texts that agree in any unit meet in a bucket.
+set overlap.  Texts that agree in two units close to each other meet in a
+bucket: of pairs just at SIMILARITY about 99.8% do, and few of those below.
 
 In a bucket each text is compared with one hub, not with every other; texts
-that stay apart from the hub get a hub of their own in the next round, which
-again meets the whole bucket, until every class in the bucket has had one.  A
-pair is linked when an alignment within a band of SIMILARITY's width keeps that
-share of all shingles.  Linked texts form classes.
+that stay apart from the hub's class get a hub of their own in the next round,
+until none are left.  A pair is linked when an alignment within a band keeps
+the share SIMILARITY of all shingles.  Linked texts form classes.
 
 Defined cases: texts with equal words are one text from the start, null and
 blank ones included, however many copies there are; a text of fewer than five
@@ -20,12 +20,15 @@ its smallest key; texts are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
+from tierfare.llm.kept import keep
 from tierfare.llm.text import words
 from tierfare.sources.tables import checked_broadcast, read_table
 
@@ -33,6 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 UNITS = 16
 PICKED = 3
+TOGETHER = 3  # each unit makes a bucket with as many of the units after it
 BROADCAST_ROWS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = np.arange(1, UNITS + 1, dtype=np.uint64) * MIX
@@ -67,7 +71,7 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
 
 
 def order_min_hash(word_ids: np.ndarray) -> list[int]:
-    """One bucket per unit: the hash of the smallest labelled shingles in text order."""
+    """Buckets of a text: each unit hashes its smallest labelled shingles in text order, and two units make a bucket."""
     if not len(word_ids):
         return []
     grams = labelled(shingles(word_ids))
@@ -75,71 +79,41 @@ def order_min_hash(word_ids: np.ndarray) -> list[int]:
     for unit in range(UNITS):
         value = scrambled(grams + ORDERS[unit])
         least = np.sort(np.argpartition(value, PICKED - 1)[:PICKED]) if len(value) > PICKED else np.arange(len(value))
-        key = np.uint64(unit)
-        for gram in grams[least]:
-            key = np.uint64((int(key) * int(MIX) + int(gram)) & 0xFFFFFFFFFFFFFFFF)
-        buckets.append(int(key.view(np.int64)))
-    return buckets
-
+        buckets.append(hash((unit, *grams[least].tolist())))
+    drawn = np.array(buckets).view(np.uint64)
+    met = [scrambled(drawn * MIX + np.roll(drawn, -apart)) for apart in range(1, TOGETHER + 1)]
+    return np.concatenate(met).view(np.int64).tolist()
 
-def aligned_runs(a: np.ndarray, b: np.ndarray, most: int) -> list[int] | None:
-    """Lengths of the equal runs in a shortest edit path, or None beyond `most` insertions and deletions.
 
-    Furthest-reaching paths per diagonal; the band holds `most` diagonals either way.
-    """
-    ahead: dict[int, np.ndarray] = {}
-
-    def reach(diagonal: int, x: int) -> int:
-        """End of the equal run that starts at a[x] on a diagonal."""
-        if diagonal not in ahead:
-            low, high = max(0, -diagonal), min(len(a), len(b) - diagonal)
-            ahead[diagonal] = np.append(np.flatnonzero(a[low:high] != b[low + diagonal : high + diagonal]) + low, high)
-        stops = ahead[diagonal]
-        return int(stops[np.searchsorted(stops, x)]) if x < stops[-1] else x
-
-    furthest: dict[int, tuple[int, tuple | None]] = {-1: (0, None)}
-    for edits in range(most + 1):
-        reached: dict[int, tuple[int, tuple | None]] = {}
-        for diagonal in range(-edits, edits + 1, 2):
-            if not -len(a) <= diagonal <= len(b):
-                continue
-            down, right = furthest.get(diagonal + 1), furthest.get(diagonal - 1)
-            # a diagonal more is a word more of b, a diagonal less a word more of a
-            options = [(x[0] + step, x[1]) for x, step in ((down, 1), (right, 0)) if x is not None]
-            options = [o for o in options if o[0] <= len(a) and o[0] + diagonal <= len(b)]
-            if not options:
-                continue
-            x, path = max(options, key=lambda o: o[0])
-            end = reach(diagonal, x)
-            if end > x:
-                path = (end - x, path)
-            if end >= len(a) and end + diagonal >= len(b):
-                runs = []
-                while path is not None:
-                    runs.append(path[0])
-                    path = path[1]
-                return runs
-            reached[diagonal] = end, path
-        furthest = reached
-    return None
+def aligned(at: np.ndarray) -> int:
+    """Length of the longest rising run of places: shingles that both texts hold in the same order."""
+    if (np.diff(at) > 0).all():
+        return len(at)
+    ends: list[int] = []
+    for place in at.tolist():
+        i = bisect_left(ends, place)
+        ends[i : i + 1] = [place]
+    return len(ends)
 
 
 def similarity(a: bytes, b: bytes) -> float:
-    """Share of the two texts' shingles that an alignment keeps in place; 0 if it must leave the band."""
+    """Share of the two texts' shingles that an alignment keeps, within the band that SIMILARITY allows.
+
+    Labelled shingles occur once in a text, so the best alignment is a longest rising run.
+    """
     known: dict[bytes, int] = {}
     first, second = (np.array([known.setdefault(w, len(known)) for w in t.split()], np.uint64) for t in (a, b))
-    if len(first) == len(second) and (first == second).all():
-        return 1.0
-    if min(len(first), len(second)) < SHINGLE_WORDS:
-        return 0.0
-    grams = [np.sort(labelled(shingles(x))) for x in (first, second)]
-    total = len(grams[0]) + len(grams[1])
-    # no alignment keeps more shingles than the texts have in common
-    common = len(np.intersect1d(*grams, assume_unique=True))
-    if common < SIMILARITY * (total - common):
+    if not len(first) or not len(second):
+        return float(len(first) == len(second))
+    grams = [labelled(shingles(x)) for x in (first, second)]
+    total, least = len(grams[0]) + len(grams[1]), min(map(len, grams))
+    _, i, j = np.intersect1d(*grams, assume_unique=True, return_indices=True)
+    # similar texts lack a quarter of their common shingles at most, so no shingle moves farther
+    near = np.abs(i - j) <= least * (1 - SIMILARITY) / SIMILARITY
+    i, j = i[near], j[near]
+    if len(i) < SIMILARITY * (total - len(i)):
         return 0.0
-    runs = aligned_runs(first, second, total - 2 * common + 2 * SHINGLE_WORDS)
-    kept = sum(max(0, run - SHINGLE_WORDS + 1) for run in runs or [])
+    kept = aligned(j[np.argsort(i)])
     return kept / (total - kept)
 
 
@@ -160,13 +134,13 @@ def components(links: DataFrame) -> DataFrame:
     Every node takes the smallest class next to it and then that class's own,
     so long chains shrink by powers of two.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    found = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("class")).checkpoint()
+    both = keep(links.select("a", "b").union(links.select("b", "a")).distinct())
+    found = keep(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("class")))
     while True:
         near = both.join(found, F.col("b") == F.col("node")).groupBy("a").agg(F.min("class").alias("near"))
         lower = found.join(near, F.col("node") == F.col("a")).select("node", F.least("class", "near").alias("class"), F.col("class").alias("old"))
         up = found.select(F.col("node").alias("class"), F.col("class").alias("up"))
-        moved = lower.join(up, "class", "left").select("node", F.least("class", "up").alias("class"), "old").checkpoint()
+        moved = keep(lower.join(up, "class", "left").select("node", F.least("class", "up").alias("class"), "old"))
         found = moved.select("node", "class")
         if moved.filter(F.col("class") != F.col("old")).isEmpty():
             return found
@@ -175,35 +149,34 @@ def components(links: DataFrame) -> DataFrame:
 def classes_of_texts(texts: DataFrame) -> DataFrame:
     """(node, class) for every distinct text that is near another; `texts` has (node, text)."""
     hashes = F.transform(words("text"), lambda w: F.xxhash64(w))
-    met = texts.select("node", F.explode(buckets_of(hashes)).alias("bucket")).checkpoint()
+    met = keep(texts.select("node", F.explode(buckets_of(hashes)).alias("bucket")))
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("bucket")
-    members = met.join(shared, "bucket").checkpoint()
+    members = keep(met.join(shared, "bucket"))
     near = checked_broadcast(members.select("node").distinct(), BROADCAST_ROWS)
-    bodies = texts.join(near, "node", "left_semi")
-    found = members.select("node", F.col("node").alias("class")).distinct()
-    links, hubs = None, None
+    bodies = keep(texts.join(near, "node", "left_semi"))
+    # half of the units take the bucket's first text as hub, half its last: two ways into every group
+    by_unit = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    hubs = by_unit.select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub"))
+    open_members, links = members, None
     while True:
-        # classes that no hub of the bucket belongs to yet
-        placed = members.join(found, "node")
-        waiting = placed
-        if hubs is not None:
-            used = hubs.join(found, F.col("hub") == F.col("node")).select("bucket", "class").distinct()
-            waiting = placed.join(used, ["bucket", "class"], "left_anti")
-        next_hubs = waiting.groupBy("bucket").agg(F.min(F.struct(F.col("node").alias("hub"), F.col("class").alias("hub_class"))).alias("h"))
-        next_hubs = next_hubs.select("bucket", "h.*").checkpoint()
-        pairs = placed.join(next_hubs, "bucket").filter(F.col("class") != F.col("hub_class"))
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
-        if pairs.isEmpty():
-            return found
+        pairs = open_members.join(hubs, "bucket").filter(F.col("node") != F.col("hub"))
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         left = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         right = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         compared = pairs.join(left, "a").join(right, "b").select("a", "b", similarity_of("text_a", "text_b").alias("similarity"))
-        linked = compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
+        linked = keep(compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
         links = linked if links is None else links.union(linked)
-        hubs = next_hubs.select("bucket", "hub") if hubs is None else hubs.union(next_hubs.select("bucket", "hub"))
-        alone = members.select("node").distinct()
-        joined = alone.join(components(links), "node", "left")
-        found = joined.select("node", F.coalesce("class", "node").alias("class")).checkpoint()
+        found = components(links)
+        # texts that stayed apart from their hub's class meet a hub of their own
+        classes = F.coalesce("class", "node")
+        placed = open_members.join(found, "node", "left").select("bucket", "node", classes.alias("class"))
+        used = hubs.join(found, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("class", "hub").alias("used"))
+        apart = keep(placed.join(used, "bucket").filter(F.col("class") != F.col("used")).select("bucket", "node"))
+        hubs = apart.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        hubs = keep(hubs.select("bucket", "hub"))
+        if hubs.isEmpty():
+            return found
+        open_members = apart
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,7 +185,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     `node` is the hash of the row's words; the size counts rows.
     """
     joined = F.array_join(words(text), " ")
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(joined).alias("node")).checkpoint()
+    rows = keep(docs.select(F.col(key).alias("key"), F.xxhash64(joined).alias("node")))
     firsts = rows.groupBy("node").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
     # one row of each distinct text goes on: the one with the smallest key
     bodies = docs.select(F.col(key).alias("key"), joined.alias("text")).withColumn("node", F.xxhash64("text"))
@@ -220,7 +193,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     marked = bodies.join(repeated, "node", "left")
     single = marked.filter(F.col("first").isNull() | F.col("key").eqNullSafe(F.col("first"))).select("node", "text")
     near = classes_of_texts(single)
-    placed = firsts.join(near, "node", "left").withColumn("class", F.coalesce("class", "node")).checkpoint()
+    placed = keep(firsts.join(near, "node", "left").withColumn("class", F.coalesce("class", "node")))
     names = placed.groupBy("class").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
     named = placed.join(names, "class").select("node", "class_id", "class_size")
     return rows.join(named, "node").select(F.col("key").alias(key), "node", "class_id", "class_size")
@@ -235,7 +208,7 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """The documents with one row of each class: the one with the class's smallest key."""
     found = near_copy_classes(docs, key, text)
     kept = found.filter(F.col(key).eqNullSafe(F.col("class_id")))
-    kept = kept.groupBy(F.col(key).alias("_key")).agg(F.min("node").alias("_kept"), F.count(F.lit(1)).alias("_rows")).checkpoint()
+    kept = keep(kept.groupBy(F.col(key).alias("_key")).agg(F.min("node").alias("_kept"), F.count(F.lit(1)).alias("_rows")))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.array_join(words(text), " ")).alias("_node"))
     chosen = rows.join(
         checked_broadcast(kept, BROADCAST_ROWS), F.col(f"row.{key}").eqNullSafe(F.col("_key")) & (F.col("_node") == F.col("_kept"))
