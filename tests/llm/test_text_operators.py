@@ -198,6 +198,21 @@ def test_near_copies_share_a_class(spark, odd):
     assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 3, 4, 5, 6, 7, 10]
 
 
+def test_copies_that_only_resemble_their_original_share_its_class(spark):
+    body, rng = prose(12, 400), random.Random(13)
+    copies = []
+    for i in range(60):
+        copy = list(body)
+        for place in rng.sample(range(5, 395, 10), 6):
+            copy[place] = f"edit{i}"
+        copies.append(" ".join(copy))
+    original = " ".join(body)
+    alike = lambda a, b: near_copies.similarity(a.encode(), b.encode()) >= near_copies.SIMILARITY
+    assert all(alike(original, c) for c in copies) and not alike(copies[0], copies[1])
+    df = spark.createDataFrame(list(enumerate([*copies, original])), "doc_id long, text string")
+    assert {(r.class_id, r.class_size) for r in near_copies.near_copy_classes(df).collect()} == {(0, 61)}
+
+
 def test_alignment_keeps_the_order_in_mind():
     body = prose(8, 400)
     text = lambda w: " ".join(w).encode()

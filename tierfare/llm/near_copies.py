@@ -7,10 +7,11 @@ these shingles in the same order, which follows edit similarity rather than
 set overlap.  Texts that agree in two units close to each other meet in a
 bucket: of pairs just at SIMILARITY about 99.8% do, and few of those below.
 
-In a bucket each text is compared with one hub, not with every other; texts
-that stay apart from the hub's class get a hub of their own in the next round,
-until none are left.  A pair is linked when an alignment within a band keeps
-the share SIMILARITY of all shingles.  Linked texts form classes.
+A pair is linked when an alignment within a band keeps the share SIMILARITY of
+all shingles.  Linked texts form classes.  In a bucket all texts first meet one
+hub.  While a bucket holds several classes, more and more of its texts become
+hubs, those of the first hub's class before others, and meet all texts of other
+classes.  So at the end any two texts of a bucket were compared or share a class.
 
 Defined cases: texts with equal words are one text from the start, null and
 blank ones included, however many copies there are; a text of fewer than five
@@ -24,7 +25,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -38,6 +39,7 @@ UNITS = 16
 PICKED = 3
 TOGETHER = 3  # each unit makes a bucket with as many of the units after it
 BROADCAST_ROWS = 1_000_000
+MORE_HUBS = 4  # a bucket's hubs grow by this factor from round to round
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = np.arange(1, UNITS + 1, dtype=np.uint64) * MIX
 
@@ -157,26 +159,44 @@ def classes_of_texts(texts: DataFrame) -> DataFrame:
     # half of the units take the bucket's first text as hub, half its last: two ways into every group
     by_unit = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     hubs = by_unit.select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub"))
-    open_members, links = members, None
-    while True:
-        pairs = open_members.join(hubs, "bucket").filter(F.col("node") != F.col("hub"))
+    left = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """(a, b, linked) for (node, hub) pairs."""
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        left = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        right = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", similarity_of("text_a", "text_b").alias("similarity"))
-        linked = keep(compared.filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
-        links = linked if links is None else links.union(linked)
-        found = components(links)
-        # texts that stayed apart from their hub's class meet a hub of their own
-        classes = F.coalesce("class", "node")
-        placed = open_members.join(found, "node", "left").select("bucket", "node", classes.alias("class"))
-        used = hubs.join(found, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("class", "hub").alias("used"))
-        apart = keep(placed.join(used, "bucket").filter(F.col("class") != F.col("used")).select("bucket", "node"))
-        hubs = apart.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        hubs = keep(hubs.select("bucket", "hub"))
-        if hubs.isEmpty():
+        if done is not None:
+            pairs = pairs.join(done, ["a", "b"], "left_anti")
+        alike = similarity_of("text_a", "text_b") >= SIMILARITY
+        return keep(pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("linked")))
+
+    done = None
+    done = compared(members.join(hubs, "bucket").filter(F.col("node") != F.col("hub")))
+    found = components(done.filter("linked"))
+    several = F.min("class") != F.max("class")
+    placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
+    mixed = placed.groupBy("bucket").agg(several.alias("several")).filter("several").select("bucket")
+    first = hubs.join(found, F.col("hub") == F.col("node"), "left").select("bucket", "hub", F.coalesce("class", "hub").alias("hub_class"))
+    order = Window.partitionBy("bucket").orderBy(F.col("node") != F.col("hub"), F.col("class") != F.col("hub_class"), "node")
+    ranked = placed.join(mixed, "bucket", "left_semi").join(first, "bucket").withColumn("rank", F.row_number().over(order) - 1)
+    ranked = keep(ranked.select("bucket", "node", "rank"))
+    low, high = 1, MORE_HUBS  # ranks of the next hubs; those below have met all texts of their buckets
+    while True:
+        placed = ranked.join(found, "node", "left").select("bucket", "node", "rank", F.coalesce("class", "node").alias("class"))
+        mixed = placed.groupBy("bucket").agg(several.alias("several"), F.max("rank").alias("last"))
+        mixed = mixed.filter(F.col("several") & (F.col("last") > low)).select("bucket")
+        placed = keep(placed.join(mixed, "bucket", "left_semi"))
+        if placed.isEmpty():
             return found
-        open_members = apart
+        hubs = placed.filter(F.col("rank").between(low, high - 1))
+        hubs = hubs.select("bucket", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("class").alias("hub_class"))
+        apart = (placed["bucket"] == hubs["bucket"]) & (F.col("rank") > F.col("hub_rank")) & (F.col("class") != F.col("hub_class"))
+        new = compared(placed.join(hubs, apart).select("node", "hub"))
+        done = done.union(new)
+        if not new.filter("linked").isEmpty():
+            found = components(done.filter("linked"))
+        ranked = placed.select("bucket", "node", "rank")
+        low, high = high, high * MORE_HUBS
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
