@@ -213,6 +213,13 @@ def test_copies_that_only_resemble_their_original_share_its_class(spark):
     assert {(r.class_id, r.class_size) for r in near_copies.near_copy_classes(df).collect()} == {(0, 61)}
 
 
+def test_different_texts_without_a_key_or_with_the_same_all_stay(spark):
+    texts = [" ".join(prose(i, 40)) for i in range(20, 24)]
+    rows = [*zip([None, None, 5, 5], texts), (None, texts[0]), (5, texts[2])]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    same([tuple(r) for r in kept], rows[:4])
+
+
 def test_alignment_keeps_the_order_in_mind():
     body = prose(8, 400)
     text = lambda w: " ".join(w).encode()

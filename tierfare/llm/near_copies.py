@@ -200,9 +200,10 @@ def classes_of_texts(texts: DataFrame) -> DataFrame:
 
 
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(`key`, node, class_id, class_size): every row's class, named by the smallest key in it.
+    """(`key`, node, class, class_id, class_size): every row's class, named by the smallest key in it.
 
-    `node` is the hash of the row's words; the size counts rows.
+    `node` is the hash of the row's words; the size counts rows.  `class` tells classes
+    apart whose smallest keys are equal or null.
     """
     joined = F.array_join(words(text), " ")
     rows = keep(docs.select(F.col(key).alias("key"), F.xxhash64(joined).alias("node")))
@@ -215,8 +216,8 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     near = classes_of_texts(single)
     placed = keep(firsts.join(near, "node", "left").withColumn("class", F.coalesce("class", "node")))
     names = placed.groupBy("class").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = placed.join(names, "class").select("node", "class_id", "class_size")
-    return rows.join(named, "node").select(F.col("key").alias(key), "node", "class_id", "class_size")
+    named = placed.join(names, "class").select("node", "class", "class_id", "class_size")
+    return rows.join(named, "node").select(F.col("key").alias(key), "node", "class", "class_id", "class_size")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,14 +227,14 @@ def document_classes(spark: SparkSession, tables: str) -> DataFrame:
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one row of each class: the one with the class's smallest key."""
-    found = near_copy_classes(docs, key, text)
-    kept = found.filter(F.col(key).eqNullSafe(F.col("class_id")))
-    kept = keep(kept.groupBy(F.col(key).alias("_key")).agg(F.min("node").alias("_kept"), F.count(F.lit(1)).alias("_rows")))
+    found = near_copy_classes(docs, key, text).groupBy("class", "node", F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min(F.struct(F.isnull("_key").alias("keyless"), "_key", F.col("node").alias("_kept"), "_rows"))
+    kept = keep(found.groupBy("class").agg(first.alias("first")).select("first._key", "first._kept", "first._rows"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.array_join(words(text), " ")).alias("_node"))
     chosen = rows.join(
         checked_broadcast(kept, BROADCAST_ROWS), F.col(f"row.{key}").eqNullSafe(F.col("_key")) & (F.col("_node") == F.col("_kept"))
     )
-    # only rows that repeat with their key need another look
+    # only rows that repeat with their key and words need another look
     unique = chosen.filter(F.col("_rows") == 1).select("row")
-    twice = chosen.filter(F.col("_rows") > 1).groupBy("_key").agg(F.first("row").alias("row")).select("row")
+    twice = chosen.filter(F.col("_rows") > 1).groupBy("_kept").agg(F.first("row").alias("row")).select("row")
     return unique.union(twice).select("row.*")
