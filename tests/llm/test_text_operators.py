@@ -150,6 +150,11 @@ def test_languages_of_held_out_texts(spark, odd):
     assert kept.columns == odd.columns and kept.count() == sum(bool(re.search(r"[^\W\d_]", r[1] or "")) for r in odd_rows())
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.with_a_language(spark, df).collect()) == [1, 2]
+
+
 def test_automaton_accepts_exactly_the_substrings():
     codes = [random.Random(6).choice([1, 2, 3]) for _ in range(60)]
     moves = language.suffix_automaton(codes)

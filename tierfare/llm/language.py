@@ -203,7 +203,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def with_a_language(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that have a language; texts without any letter go."""
-    predict = predictor(spark, labelled_samples(docs))
+    """The documents that have a language; texts without any letter go.
+
+    Without any labelled text there is no language to tell, and every text with a letter stays.
+    """
+    samples = labelled_samples(docs)
+    if not samples:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predict = predictor(spark, samples)
     rows = docs.select(F.struct("*").alias("row"), predict("text").alias("guess"))
     return rows.filter(F.col("guess.lang") != UNKNOWN).select("row.*")
