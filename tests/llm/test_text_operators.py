@@ -246,3 +246,17 @@ def test_repeats_equal_brute_force(spark):
         t = texts[r.doc_id]
         gone = {s + k for s in range(len(t) - 19) if first[tuple(t[s : s + 20])] != (r.doc_id, s) for k in range(20)}
         assert r.kept == " ".join(w for k, w in enumerate(t) if k not in gone) and (r.n_words, r.n_removed) == (len(t), len(gone))
+
+
+def test_repeats_of_rows_without_a_key_or_with_the_same(spark):
+    shared, own = prose(14, 30), [prose(i, 40) for i in range(30, 37)]
+    with_shared = [" ".join(own[i] + shared) for i in range(4)]
+    rows = [*zip([None, None, 7, 7], with_shared), (None, " ".join(own[4] * 2)), (None, " ".join(own[5] + own[0][:5])), *[(8, " ".join(own[6]))] * 3]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    # the shared passage stays in one of the rows without a key, which come first
+    kept = sorted(r.kept for r in found)
+    whole = [t for t in with_shared if t in kept]
+    assert len(whole) == 1 and whole[0] in with_shared[:2]
+    rest = [" ".join(own[i]) for i in range(4) if with_shared[i] != whole[0]]
+    assert kept == sorted([*whole, *rest, " ".join(own[4]), rows[5][1], " ".join(own[6]), "", ""])
+    assert all(r.n_words - r.n_removed == len(r.kept.split()) for r in found)

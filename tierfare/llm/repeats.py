@@ -12,8 +12,9 @@ again".  Within a task a window keeps one row, its earliest; the later ones are
 marked at once, so a passage in a third of all documents stays a few rows.
 
 Defined cases: null and blank texts have no words and lose none; texts shorter
-than a window lose nothing; rows without a key come first, and rows of equal
-key count as one document; two windows are the same when their 64-bit hashes are.
+than a window lose nothing; rows without a key come first, and rows of equal key
+are told apart by their texts; of rows equal in both, one counts as the first and
+the others repeat it; windows and rows are the same when their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierfare.llm.text import whole, words
@@ -53,13 +54,18 @@ def windows(hashes: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, n
     return found ^ (found >> np.uint64(29)), row, start
 
 
-def chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Windows of many batches, gathered up to CHUNK: (hash, key, start)."""
+def row_id(key: str, text: str) -> Column:
+    """Tells rows apart by key and text."""
+    return F.xxhash64(F.col(key), whole(text))
+
+
+def chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of many batches, gathered up to CHUNK: (hash, key, row, start)."""
     held, size = [], 0
     for batch in batches:
         found, row, start = windows(batch.column("hashes"), width)
-        keys = np.array(batch.column("key").to_numpy(zero_copy_only=False))
-        held.append((found, keys[row], start))
+        keys, ids = (np.array(batch.column(c).to_numpy(zero_copy_only=False)) for c in ("key", "row"))
+        held.append((found, keys[row], ids[row], start))
         size += len(found)
         if size >= CHUNK:
             yield tuple(map(np.concatenate, zip(*held)))
@@ -97,7 +103,7 @@ def sketch(rows: DataFrame, width: int) -> list[tuple[bytes, int]]:
     slices = len(edges) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, _, _ in chunks(batches, width):
+        for found, *_ in chunks(batches, width):
             for row in range(ROWS):
                 own = np.sort(cells(found, row))
                 twice = own[1:] == own[:-1]
@@ -140,51 +146,59 @@ def estimated_repeated(found: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
-    """(`key`, starts): first words of the windows whose word sequence starts earlier too."""
+    """(row, starts): first words of the windows whose word sequence starts earlier too; `row` is the `row_id`."""
     hashes = F.transform(words(text), lambda w: F.xxhash64(w))
     lowest = F.lit(-(1 << 63)).cast("bigint")
-    rows = docs.select(F.coalesce(F.col(key).cast("bigint"), lowest).alias("key"), hashes.alias("hashes"))
+    rows = docs.select(F.coalesce(F.col(key).cast("bigint"), lowest).alias("key"), row_id(key, text).alias("row"), hashes.alias("hashes"))
     repeated = docs.sparkSession.sparkContext.broadcast(sketch(rows, width))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.concatenate([_bitmap(*part) for part in repeated.value]).reshape(ROWS, -1)
-        for found, keys, start in chunks(batches, width):
+        for found, keys, ids, start in chunks(batches, width):
             maybe = estimated_repeated(found, table)
-            found, keys, start = found[maybe], keys[maybe], start[maybe]
-            order = np.lexsort((start, keys, found))
-            found, keys, start = found[order], keys[order], start[order]
+            found, keys, ids, start = found[maybe], keys[maybe], ids[maybe], start[maybe]
+            order = np.lexsort((start, ids, keys, found))
+            found, keys, ids, start = found[order], keys[order], ids[order], start[order]
             later = np.zeros(len(found), bool)
             later[1:] = found[1:] == found[:-1]
-            # rows of equal key and start are the same place, not a later one
+            # equal rows are one place, not a later one
             same = np.zeros(len(found), bool)
-            same[1:] = later[1:] & (keys[1:] == keys[:-1]) & (start[1:] == start[:-1])
+            same[1:] = later[1:] & (ids[1:] == ids[:-1]) & (start[1:] == start[:-1])
             # back in the order of the texts, in which the rows compress well
             order = np.argsort(order, kind="stable")
             order = order[~same[order]]
-            found, keys, start, later = found[order], keys[order], start[order], later[order]
+            found, keys, ids, start, later = found[order], keys[order], ids[order], start[order], later[order]
             spread = found + np.where(later, np.arange(len(found), dtype=np.uint64) * MIX, np.uint64(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread.view(np.int64)), pa.array(keys), pa.array(start.astype(np.int32)), pa.array(later)],
-                ["window", "key", "start", "later"],
+                [pa.array(spread.view(np.int64)), pa.array(keys), pa.array(ids), pa.array(start.astype(np.int32)), pa.array(later)],
+                ["window", "key", "row", "start", "later"],
             )
 
-    places = rows.mapInArrow(candidates, "window bigint, key bigint, start int, later boolean")
+    places = rows.mapInArrow(candidates, "window bigint, key bigint, row bigint, start int, later boolean")
     # a task sends one undecided row per window, so no window gathers more rows than there are tasks
-    place = F.rank().over(Window.partitionBy("window").orderBy("key", "start"))
+    place = F.rank().over(Window.partitionBy("window").orderBy("key", "row", "start"))
     again = places.withColumn("place", place).filter(F.col("later") | (F.col("place") > 1))
-    marked = again.groupBy("key").agg(F.collect_set("start").alias("starts"))
-    return marked.select(F.when(F.col("key") != lowest, F.col("key")).alias(key), "starts")
+    return again.groupBy("row").agg(F.collect_set("start").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
     """(`key`, n_words, n_removed, kept): each document's words without the repeated passages."""
-    found = repeated_windows(docs, key, text, width).select(F.col(key).alias("_key"), "starts").checkpoint()
+    found = repeated_windows(docs, key, text, width).withColumnRenamed("row", "_row").checkpoint()
+    texts = docs.select(F.col(key), whole(text).alias("text"), row_id(key, text).alias("_row"))
+    equal = texts.groupBy("_row").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).checkpoint()
+    copies = None
+    if not equal.isEmpty():
+        equal = checked_broadcast(equal, BROADCAST_ROWS)
+        firsts = texts.join(equal, "_row").groupBy("_row").agg(*[F.first(c).alias(c) for c in (key, "text", "_rows")])
+        texts = texts.join(equal, "_row", "left_anti").select(key, "text", "_row").union(firsts.select(key, "text", "_row"))
+        # all other equal rows repeat the first from end to end
+        size, body = F.size(words("text")).cast("long"), F.array_join(words("text"), " ")
+        whole_text = F.struct(size.alias("n_words"), F.when(size >= width, size).otherwise(0).alias("n_removed"), F.when(size >= width, "").otherwise(body).alias("kept"))
+        copies = firsts.select(key, whole_text.alias("copy"), F.explode(F.sequence(F.lit(2).cast("long"), "_rows"))).select(key, "copy.*")
     # texts without repeats stay where they are; only the others meet their places
-    keys = checked_broadcast(found.select("_key").distinct(), BROADCAST_ROWS)
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    texts = docs.select(F.col(key), whole(text).alias("text"))
-    clean = texts.join(keys, same, "left_anti").withColumn("starts", F.lit(None).cast("array<int>"))
-    rows = texts.join(keys, same, "left_semi").join(found, same).select(key, "text", "starts").union(clean)
+    rows_found = checked_broadcast(found.select("_row"), BROADCAST_ROWS)
+    clean = texts.join(rows_found, "_row", "left_anti").select(key, "text", F.lit(None).cast("array<int>").alias("starts"))
+    rows = texts.join(rows_found, "_row", "left_semi").join(found, "_row").select(key, "text", "starts").union(clean)
 
     @F.arrow_udf("struct<kept:string,removed:bigint>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -197,8 +211,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             own = body.as_py().encode().split()
             change = np.zeros(len(own) + 1, np.int64)
             first = at.values.to_numpy()
-            # rows of equal key may differ in length
-            first = np.unique(first[first + width <= len(own)])
             change[first] += 1
             change[first + width] -= 1
             stay = np.cumsum(change)[:-1] == 0
@@ -208,12 +220,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     touched = F.when(F.col("starts").isNotNull(), F.col("text"))
     done = rows.withColumn("cut", cut(touched, "starts")).withColumn("words", words("text"))
-    return done.select(
+    done = done.select(
         key,
         F.size("words").cast("long").alias("n_words"),
         F.col("cut.removed").alias("n_removed"),
         F.coalesce("cut.kept", F.array_join("words", " ")).alias("kept"),
     )
+    return done if copies is None else done.union(copies)
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
