@@ -24,6 +24,14 @@ def test_main_text_of_a_page(spark, scratch_dir):
     assert texts[2] == texts[3] == "" and len(found) == 6 and all(r.n_chars == len(r.text) for r in found)
 
 
+def test_blocks_after_an_open_head_and_closed_drawings():
+    texts = lambda html: [text for text, _ in main_text.blocks(html)]
+    assert texts("<head><meta charset=x><title>T</title><style>p{}</style><body><p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><title>T</title><p>One") == texts("<head><title>T</title>One") == ["One"]
+    assert texts('<div><svg/><p>One</p><math a="b=c" /><p>Two</p></div>') == ["One", "Two"]
+    assert texts("<div><svg><text>no</text></svg><p>One</p></div>") == ["One"]
+
+
 def test_labelling_of_held_out_pages():
     field = main_text.train(main_text.labelled_pages())
     pages = main_text.labelled_pages(100, seed=99)

@@ -34,6 +34,10 @@ TAG = re.compile(
 )
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "noembed", "xmp"}
 HIDDEN_TAGS = {"head", "template", "svg", "select", "object", "canvas", "audio", "video", "math"}
+# What may stand in the head; anything else begins the body, also where </head> is left out.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
+FOREIGN = {"svg", "math"}  # the elements that "/>" closes
+UNQUOTED = re.compile(r"=\s*[^\s\"']+$")  # a last "/" belongs to such a value
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
@@ -101,6 +105,8 @@ def blocks(html: str) -> list[tuple[str, int]]:
         match = TAG.search(html, at)
         text = html[at : match.start() if match else len(html)]
         if text:
+            if stack[-1][0] == "head" and text.strip():
+                stack.pop()
             pieces.append(text)
             linked += in_link * len(text)
         if match is None:
@@ -110,6 +116,8 @@ def blocks(html: str) -> list[tuple[str, int]]:
         if not tag or match[5] and not match[0].endswith(">"):
             continue
         closing, attributes = match[1] or match[4], match[3] or match[6] or ""
+        if stack[-1][0] == "head" and not closing and tag not in IN_HEAD:
+            stack.pop()
         if tag == "br":
             pieces.append(" ")
         elif tag in INLINE:
@@ -118,7 +126,7 @@ def blocks(html: str) -> list[tuple[str, int]]:
         elif tag in RAW and not closing:
             end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
-        elif tag in VOID:
+        elif tag in VOID or tag in FOREIGN and attributes.endswith("/") and not UNQUOTED.search(attributes):
             end_block()
         elif closing:
             end_block()
