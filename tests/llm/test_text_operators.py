@@ -196,6 +196,13 @@ def test_scores_sum_to_one_and_unseen_words_share(spark):
     assert math.isclose(sum(chances) + end, 1, rel_tol=1e-9) and chances[1] > chances[0]
 
 
+def test_every_word_pair_has_a_key_of_its_own():
+    np = perplexity.np
+    left, right = np.divmod(np.arange(1_000_000, dtype=np.uint64), np.uint64(1000))
+    ids = np.random.default_rng(15).integers(3, 1 << perplexity.ID_BITS, 1000, dtype=np.uint64)
+    assert len(np.unique(perplexity.pair_keys(ids[left], ids[right]))) == len(left)
+
+
 def test_near_copies_share_a_class(spark, odd):
     found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(odd).filter("doc_id is not null").collect()}
     assert found[7] == found[8] == found[9] == 7 and found[0] == found[1] == found[2] == 0 and found[6] == 6

@@ -6,8 +6,8 @@ and end as sorted hash arrays in a folder that all workers share.  Workers map
 these files into memory, so a worker holds only the pages that its texts touch.
 
 The folder lies in the session's `spark.checkpoint.dir`, which must be mounted
-as a file system on every worker.  The files take about eight bytes per
-distinct pair.
+as a file system on every worker.  The files take about ten bytes per distinct
+pair: a 64-bit hash, so that a pair finds only its own count, and the count.
 
 Tokens are words with A-Z in lower case, then one end per text.  Defined cases:
 null and blank texts are just their end; words never seen in training share one
@@ -90,8 +90,7 @@ WORD = [6, 5, 5]  # bytes of the word, its count and the number of words before
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = (left * MIX) ^ right
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX
-    return (mixed >> np.uint64(32)).astype(np.uint32)
+    return (mixed ^ (mixed >> np.uint64(29))) * MIX
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -258,11 +257,12 @@ class Model:
         count, kinds = self._words("words", ids)[:2]
         left = before(ids, sizes)
         total, once, twice, often = self._words("contexts", left)
-        codes, place = np.unique(
-            (left >> np.uint64(ID_BITS - self.bits)) << np.uint64(32) | pair_keys(left, ids), return_inverse=True
-        )
-        keys = (codes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        n = self._find("pair-keys", (codes >> np.uint64(32)).astype(np.int64), keys, "pair-counts")[0][place]
+        keys, first, place = np.unique(pair_keys(left, ids), return_index=True, return_inverse=True)
+        shards = (left[first] >> np.uint64(ID_BITS - self.bits)).astype(np.int64)
+        order = np.argsort(shards, kind="stable")
+        counts = np.empty(len(keys))
+        counts[order] = self._find("pair-keys", shards[order], keys[order], "pair-counts")[0]
+        n = counts[place]
         # the share that discounting took from the words is spread over all words and one unknown
         words, pairs = np.array(self.word_discounts), np.array(self.pair_discounts)
         kept = np.maximum(kinds - words[np.minimum(kinds, 3).astype(int)], 0)
