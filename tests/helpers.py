@@ -9,7 +9,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("parcels", "area_regions", "volume_tiers", "lane_rates", "extract_lines", "saved_results")
+MONTH_TABLES = ("parcels", "volume_tiers", "lane_rates")
+TABLES = (*MONTH_TABLES, *[f"prior_{t}" for t in MONTH_TABLES], "area_regions", "extract_lines", "saved_results")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,12 +1,17 @@
 """Reading real CSV files: a folder of extract files and an exported sheet with a banner line."""
 
+import csv
+import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tierfare.jobs.sources import ingest_remark_files
 from tierfare.sources.csv_files import drop_blank_rows, keep_positions, read_sheet, scan_csv_folder
+from tierfare.sources.csv_records import lines_of, records
 from tierfare.sources.extract_files import ExtractIngest
 from tierfare.sources.tables import read_table
 
@@ -71,26 +76,81 @@ def test_sheet_with_banner_and_blank_cells(spark, scratch_dir):
     assert drop_blank_rows(typed.select("existing_rate", "intra_island")).count() == 1
 
 
-def test_multiline_cells_in_drifting_files(spark, scratch_dir):
-    from tierfare.sources.csv_files import scan_csv_folder_multiline
-
-    # made up for the test: two files with different column orders, a remark with a line break
+def test_cells_with_line_breaks_in_drifting_files(spark, scratch_dir):
+    # made up for the test: two files with different column orders, a remark with line breaks, an open quote
     target = Path(scratch_dir) / "multi"
     target.mkdir()
-    (target / "a.csv").write_text(
-        'Tracking ID,Billing Weight,L2 Name,Remarks\nT1,1.5,"Alpha, North","two\nlines"\nT2,NA,Beta,\n,,,\n',
-        encoding="utf-8",
+    (target / "a.csv").write_bytes(
+        b'\xef\xbb\xbfTracking ID,Billing Weight,L2 Name,Remarks\r\nT1,1.5,"Alpha, North","two\r\n\r\n""lines"""\r\nT2,NA,Beta 5" box,\r\n'
+        b',,,\r\n\r\nT3,2,5,Gamma,\r\nT6,1,Delta,"left open\r\nT7,1,Delta,\r\n'
     )
     (target / "b.csv").write_text(
-        'L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2\nDelta,T4,"1,5"\nDelta,T5,2,5\n', encoding="utf-8"
+        'L2 Name,Tracking ID,Billing Weight\n Gamma ,T3,2\nDelta,T4,"1,5"\nC,2,,5\n"Two\nlines",T5,3', encoding="utf-8"
     )
-    good, bad = scan_csv_folder_multiline(spark, str(target))
-    rows = {r.tracking_id: r for r in good.collect()}
-    assert set(rows) == {"T1", "T2", "T3"}
-    assert sorted((r.tracking_id, r.weight_text, r.reason) for r in bad.collect()) == [
-        ("T4", "1,5", "bad_weight"),
-        ("T5", "2", "too_many_fields"),
+    ingest = scan_csv_folder(spark, str(target), cells_hold_line_breaks=True)
+    rows = [(r.file_name, r.line_number, r.tracking_id, r.l2_name, r.billing_weight) for r in ingest.rows.collect()]
+    assert sorted(rows) == [
+        ("a.csv", 2, "T1", "Alpha, North", Decimal("1.5")),
+        ("a.csv", 5, "T2", 'Beta 5" box', None),
+        ("b.csv", 2, "T3", " Gamma ", 2),
+        ("b.csv", 5, "T5", "Two\nlines", 3),
+    ]
+    assert sorted((r.file_name, r.line_number, r.reason) for r in ingest.quarantine.collect()) == [
+        ("a.csv", 8, "too_many_fields"),
+        ("a.csv", 9, "unclosed_quote"),
+        ("b.csv", 3, "bad_weight"),
+        ("b.csv", 4, "too_many_fields"),
     ]
-    assert rows["T1"].l2_name == "Alpha, North" and rows["T1"].billing_weight is not None
-    assert rows["T2"].billing_weight is None and rows["T3"].l2_name == " Gamma "
-    assert rows["T1"].file_name == "a.csv" and rows["T3"].file_name == "b.csv"
+
+
+def read_records(text):
+    """Records of a file's text, read character by character: (first line, text, left open)."""
+    found, at, line, start, record = [], 0, 1, 1, ""
+    cell_start, quoted = True, False
+    while at < len(text):
+        c, pair = text[at], text[at : at + 2]
+        if quoted and pair == '""':
+            record, at = record + pair, at + 2
+            continue
+        if quoted:
+            quoted = c != '"'
+        elif c == "\n":
+            found.append((start, record.removesuffix("\r"), False))
+            record, start, cell_start, line, at = "", line + 1, True, line + 1, at + 1
+            continue
+        else:
+            quoted, cell_start = cell_start and c == '"', c == ","
+        if quoted:
+            cell_start = False
+        line += c == "\n"
+        record, at = record + c, at + 1
+    return found + [(start, record.split("\n")[0] if quoted else record, quoted)]
+
+
+@pytest.mark.parametrize("stretch", [3, 200_000])
+def test_records_equal_reading_character_by_character(spark, stretch):
+    rng = random.Random(stretch)
+    pieces = ['"', '"', '""', "a", ",", "\n", "\r\n", 'b",', '\n"']
+    files = {f"f{k}": "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40))) for k in range(500)}
+    contents = spark.createDataFrame(list(files.items()), "file_name string, content string")
+    found = {name: [] for name in files}
+    for r in records(lines_of(contents), stretch).collect():
+        found[r.file_name].append((r.line_number, r.line, r.open_quote))
+    for name, text in files.items():
+        wanted = [(at, line.removesuffix("\r"), left_open) for at, line, left_open in read_records(text)]
+        assert sorted(found[name]) == wanted, text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_remark_files_lose_no_record(spark, folder, scratch_dir):
+    tables = str(data_root() / folder)
+    found = ingest_remark_files(spark, tables, scratch_dir).collect()
+    expected = set()
+    for f in read_table(spark, tables, "remark_files").collect():
+        for at, record, left_open in read_records(f.content.removeprefix("\ufeff"))[1:]:
+            cells = next(csv.reader([record])) if not left_open else ["open"]
+            if any(cells):
+                expected.add((f.file_name, at, left_open))
+    assert {(r.file_name, r.line_number, r.reject_reason == "unclosed_quote") for r in found} == expected
+    assert {r.reject_reason for r in found} == {None, "unclosed_quote", "too_many_fields", "bad_weight"}
+    assert all(r.tracking_id is None and r.l2_name is None for r in found if r.reject_reason)

@@ -139,6 +139,11 @@ class BillingTerms:
         regions = tuple(r.replace(" ", "_") for r in self.export_regions)
         return regions + (BUCKET_BLANK, BUCKET_UNLISTED, BUCKET_REJECTED)
 
+    @property
+    def month_before(self) -> str:
+        year, month = (int(x) for x in self.billing_month.split("-"))
+        return f"{year - 1:04d}-12" if month == 1 else f"{year:04d}-{month - 1:02d}"
+
     @property
     def month_bounds(self) -> tuple[str, str]:
         """Start (inclusive) and end (exclusive) of the billing month."""

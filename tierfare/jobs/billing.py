@@ -13,6 +13,12 @@ def billing_run(spark: SparkSession, tables_dir: str, terms: BillingTerms = DEFA
     return BillingRun(BillingInputs.from_folder(spark, tables_dir, terms))
 
 
+def prior_run(spark: SparkSession, tables_dir: str, terms: BillingTerms = DEFAULT_TERMS) -> BillingRun:
+    """The run of the month before, from its own parcels, thresholds and rate card (tables named prior_)."""
+    terms = terms.with_options(billing_month=terms.month_before)
+    return BillingRun(BillingInputs.from_folder(spark, tables_dir, terms, "prior_"))
+
+
 def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume per destination region and the price tier it earns, ordered by region."""
     return billing_run(spark, tables_dir).tier_report

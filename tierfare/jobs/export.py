@@ -7,9 +7,11 @@ beside the cluster's checkpoint folder when that setting is absent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfare.jobs.billing import billing_run
 from tierfare.plans import export
+from tierfare.sinks.published import publish_month
 from tierfare.sinks.storage import output_root
 
 
@@ -33,16 +35,15 @@ def monthly_export_strict(spark: SparkSession, tables_dir: str, root: str | None
     return export.monthly_export_strict(billing_run(spark, tables_dir), root or output_root(spark, "monthly_export_strict"))
 
 
-def publish_rated_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def publish_rated_table(
+    spark: SparkSession, tables_dir: str, root: str | None = None, table: str = "rated_parcels_by_month"
+) -> DataFrame:
     """Publish the month's rated parcels partitioned by billing month and bucket; rows per partition."""
-    from pyspark.sql import functions as F
-
-    from tierfare.sinks.published import partition_counts, publish_month
-
     run = billing_run(spark, tables_dir)
-    root = root or output_root(spark, "rated_table")
-    publish_month(run.rated, root, run.terms.billing_month)
-    return partition_counts(spark, root).filter(F.col("billing_month") == run.terms.billing_month)
+    month = run.terms.billing_month
+    publish_month(run.rated, root or output_root(spark, "rated_table"), month, table)
+    stored = spark.table(table).filter(F.col("billing_month") == month)
+    return stored.groupBy("billing_month", "bucket").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def monthly_export_from_raw_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -71,3 +71,8 @@ def top_shippers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcels each region needs to reach its next tier."""
     return reports.tier_headroom(billing_run(spark, tables_dir))
+
+
+def shipper_tier_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each shipper's destination regions would cost more or less one price tier up or down."""
+    return reports.shipper_tier_exposure(billing_run(spark, tables_dir))

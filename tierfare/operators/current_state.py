@@ -7,11 +7,9 @@ merging files one at a time, all at once, or merging a file twice all give
 the same table (a file's contribution is replaced, never added twice).
 
 The winner is the version with the greatest ordering key: last calculation,
-then extract file name, then status and weight (nulls lowest), then the
-remaining columns in table order so the choice is deterministic; lines
-equal in the whole key are copies of one line.  Every step is a group-by on
-tracking_id with partial aggregation, so no parcel's versions are ever
-gathered in one place.
+then extract file name, then status and weight (nulls lowest), then the other
+columns the state keeps, so lines equal in the whole key are one version.  The
+lines are dealt by tracking id once, and both steps of the grouping use that.
 """
 
 from __future__ import annotations
@@ -34,43 +32,26 @@ STATE_COLUMNS = (
 WINNER_KEY = ("last_calculated_date", "extract_file", "order_granular_status", "billing_weight")
 
 
-def version_key(columns: list[str]) -> Column:
-    """Ordering key of a parcel line; the greatest key is the current version."""
-    rest = [c for c in columns if c not in WINNER_KEY and c != "tracking_id"]
-    return F.struct(*[F.col(c) for c in WINNER_KEY], *[F.col(c) for c in rest])
-
-
-def version_struct(columns: list[str]) -> Column:
-    """The columns the current state keeps from the winning line."""
-    return F.struct(*[F.col(c) for c in STATE_COLUMNS if c in columns and c != "tracking_id"])
+def version_key() -> Column:
+    """A parcel line's state, in the order that decides: the greatest is the current version."""
+    return F.struct(*WINNER_KEY, *[c for c in STATE_COLUMNS if c not in WINNER_KEY and c != "tracking_id"])
 
 
 def file_contributions(lines: DataFrame) -> DataFrame:
     """Per tracking id: winning version, first creation and lines per extract file."""
-    cols = lines.columns
     keyed = lines.filter(F.col("tracking_id").isNotNull()).select(
-        "tracking_id",
-        "extract_file",
-        "create_time",
-        F.struct(version_key(cols).alias("key"), version_struct(cols).alias("row")).alias("_v"),
+        "tracking_id", "extract_file", "create_time", version_key().alias("winner")
     )
-    per_file = keyed.groupBy("tracking_id", "extract_file").agg(
+    per_file = keyed.repartition("tracking_id").groupBy("tracking_id", "extract_file").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.max("_v").alias("_v"),
+        F.max("winner").alias("winner"),
         F.min("create_time").alias("first_seen"),
     )
-    best = per_file.groupBy("tracking_id").agg(
-        F.max("_v").alias("_v"),
+    return per_file.groupBy("tracking_id").agg(
+        F.max("winner").alias("winner"),
         F.min("first_seen").alias("first_seen"),
         F.map_from_entries(F.collect_list(F.struct("extract_file", "_lines"))).alias("file_lines"),
     )
-    return best.select(
-        "tracking_id",
-        F.col("_v.row").alias("winner"),
-        F.col("_v.key").alias("winner_key"),
-        "first_seen",
-        "file_lines",
-    )
 
 
 def merge_current_state(state: DataFrame | None, lines: DataFrame) -> DataFrame:
@@ -85,12 +66,11 @@ def merge_current_state(state: DataFrame | None, lines: DataFrame) -> DataFrame:
     old = state.alias("o")
     new = incoming.alias("n")
     joined = old.join(new, F.col("o.tracking_id") == F.col("n.tracking_id"), "full_outer")
-    newer = F.col("n.winner_key") >= F.col("o.winner_key")
+    newer = F.col("n.winner") >= F.col("o.winner")
     take_new = F.col("o.tracking_id").isNull() | (F.col("n.tracking_id").isNotNull() & newer)
     return joined.select(
         F.coalesce(F.col("o.tracking_id"), F.col("n.tracking_id")).alias("tracking_id"),
         F.when(take_new, F.col("n.winner")).otherwise(F.col("o.winner")).alias("winner"),
-        F.when(take_new, F.col("n.winner_key")).otherwise(F.col("o.winner_key")).alias("winner_key"),
         F.least(F.col("o.first_seen"), F.col("n.first_seen")).alias("first_seen"),
         F.when(F.col("o.file_lines").isNull(), F.col("n.file_lines"))
         .when(F.col("n.file_lines").isNull(), F.col("o.file_lines"))

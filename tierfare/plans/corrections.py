@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfare.functions.weights import billable_weight
 from tierfare.operators.current_state import current_state
+from tierfare.plans.monthly import CHARGE_TYPE, BillingRun, billed_amount, with_charges
 from tierfare.sources.tables import checked_broadcast
 
 
@@ -64,3 +66,30 @@ def unmatched_corrections(parcels: DataFrame, saved_rows: DataFrame) -> DataFram
     return rows.join(seen, rows["tracking_id"] == seen["_seen"], "left_anti").select(
         "result_id", "row_index", "tracking_id", "order_granular_status", "updated_at_ts"
     )
+
+
+def correction_credit_notes(run: BillingRun, saved_rows: DataFrame) -> DataFrame:
+    """What each parcel corrected after the month was billed costs more or less.
+
+    Only parcels with a correction are looked at.  Their current lines are
+    priced as billed; then weight and status take their corrected values, while
+    tier, rate and the heaviest weight stay as the month had them.
+    """
+    parcels = run.inputs.parcels
+    ids = checked_broadcast(latest_corrections(saved_rows).select(F.col("_ctid").alias("tracking_id")), run.terms.broadcast_row_limit)
+    current = current_state(parcels.join(ids, "tracking_id", "left_semi")).checkpoint()
+    corrected = apply_status_corrections(current, saved_rows).filter(F.col("source") == "correction").select(
+        F.col("tracking_id").alias("_id"),
+        F.col("order_granular_status").alias("_status"),
+        F.col("billing_weight").alias("_weight"),
+    )
+    billed = run.price_lines(current).withColumn("billed", billed_amount())
+    lines = billed.join(corrected, billed["tracking_id"] == corrected["_id"])
+    anew = lines.withColumns({"order_granular_status": F.col("_status"), "billing_weight": F.col("_weight"), "_floor": run.band_floor})
+    anew = anew.withColumn("billable_weight", billable_weight(F.col("billing_weight"), F.col("_floor"), run.terms))
+    anew = with_charges(anew, run.terms).withColumn("corrected", billed_amount())
+    out = anew.groupBy("tracking_id", "legacy_shipper_id").agg(
+        F.sum("billed").cast(CHARGE_TYPE).alias("billed_amount"), F.sum("corrected").cast(CHARGE_TYPE).alias("corrected_amount")
+    )
+    adjustment = (F.col("corrected_amount") - F.col("billed_amount")).cast(CHARGE_TYPE)
+    return out.withColumn("adjustment", adjustment).filter(F.col("adjustment") != 0)

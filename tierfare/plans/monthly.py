@@ -136,6 +136,23 @@ def export_bucket(reject_reason: Column, dest_island: Column, terms: BillingTerm
     )
 
 
+def charge(weight: Column, rate: Column) -> Column:
+    return (weight * rate).cast(CHARGE_TYPE)
+
+
+def with_charges(lines: DataFrame, terms: BillingTerms) -> DataFrame:
+    """Add base_charge and return_charge from each line's billable weight, rate, status and lane flag."""
+    out = lines.withColumn("base_charge", charge(F.col("billable_weight"), F.col("rate")))
+    qualifies = qualifies_for_surcharge(F.col("order_granular_status"), F.col("intra_island"), terms)
+    surcharged = (F.col("base_charge") * F.lit(terms.return_multiplier)).cast(CHARGE_TYPE)
+    return out.withColumn("return_charge", F.when(qualifies, surcharged))
+
+
+def billed_amount() -> Column:
+    """What a rated line costs: its return charge, else its base charge, else nothing."""
+    return F.coalesce(F.col("return_charge"), F.col("base_charge"), F.lit(0).cast(CHARGE_TYPE))
+
+
 class BillingRun:
     """One monthly run over a set of inputs.
 
@@ -236,19 +253,24 @@ class BillingRun:
             require_unique_lookup_keys(self.inputs)
         return self.price_with(self.tier_lookup())
 
-    def price_with(self, tiers: DataFrame) -> DataFrame:
+    def price_lines(self, parcels: DataFrame) -> DataFrame:
+        """Price other parcel rows by this month's tiers, rates and heaviest weight."""
+        return self.price_with(self.tier_lookup(), with_volume_region(parcels, self.pairs))
+
+    def price_with(self, tiers: DataFrame, regioned: DataFrame | None = None) -> DataFrame:
         """Price the lines with a given tier lookup (_tier_region, tier, dest_island, _tier_hit)."""
         terms = self.terms
         lanes = self.lane_lookup()
-        base = self.regioned.join(
+        base = (self.regioned if regioned is None else regioned).join(
             lanes,
             (F.col("from_city") == lanes["_lane_origin"]) & (F.col("l2_name") == lanes["_lane_destination"]),
             "left",
         )
         base = base.join(tiers, base["lane_region"] == tiers["_tier_region"], "left")
 
-        rate_text = select_by_tier(F.col("tier"), [F.col(f"_rate_text_{k}") for k in range(6)], terms)
-        rate_value = parse_rate(rate_text)
+        rate_texts = [F.col(f"_rate_text_{k}") for k in range(6)]
+        nothing = F.lit(None).cast("string")
+        rate_value = parse_rate(select_by_tier(F.col("tier"), rate_texts, terms))
         reject = (
             F.when(F.col("_lane_hit").isNull(), F.lit(REJECT_NO_LANE))
             .when(F.col("_tier_hit").isNull(), F.lit(REJECT_NO_TIER))
@@ -262,16 +284,13 @@ class BillingRun:
                 "reject_reason": reject,
                 "billable_weight": weight,
                 "existing_rate_value": parse_rate(F.col("_rate_text_0")),
+                # the lane's rates one tier up and one tier down
+                "rate_above": parse_rate(select_by_tier(F.col("tier"), [*rate_texts[1:], nothing], terms)),
+                "rate_below": parse_rate(select_by_tier(F.col("tier"), [nothing, *rate_texts[:-1]], terms)),
             }
         )
         out = out.withColumn("rate", F.when(F.col("reject_reason").isNull(), rate_value))
-        base_charge = (F.col("billable_weight") * F.col("rate")).cast(CHARGE_TYPE)
-        out = out.withColumn("base_charge", base_charge)
-        qualifies = qualifies_for_surcharge(F.col("order_granular_status"), F.col("intra_island"), terms)
-        out = out.withColumn(
-            "return_charge",
-            F.when(qualifies, (F.col("base_charge") * F.lit(terms.return_multiplier)).cast(CHARGE_TYPE)),
-        )
+        out = with_charges(out, terms)
         out = out.withColumn("bucket", export_bucket(F.col("reject_reason"), F.col("dest_island"), terms))
         return out.drop(
             "_lane_origin",

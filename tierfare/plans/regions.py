@@ -195,10 +195,9 @@ def parcel_current_state(parcels: DataFrame) -> DataFrame:
 def restated_parcels(parcels: DataFrame) -> DataFrame:
     """Parcels recalculated within the month, with first and last status and weight."""
     rows = parcels.filter(F.col("tracking_id").isNotNull())
-    version = F.struct("order_granular_status", "billing_weight")
-    per_calc = rows.groupBy("tracking_id", "last_calculated_date").agg(
-        F.max_by(version, version_key(rows.columns)).alias("_v")
-    )
+    # of one calculation, the greatest file, status and weight stand
+    version = F.struct("extract_file", "order_granular_status", "billing_weight")
+    per_calc = rows.groupBy("tracking_id", "last_calculated_date").agg(F.max(version).alias("_v"))
     out = per_calc.groupBy("tracking_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("last_calculated_date").alias("first_calculated"),
@@ -244,17 +243,18 @@ def repeat_billing_exposure(run: BillingRun) -> DataFrame:
     rated line of the tracking id is extra.  Identical copies of the winning
     line price identically, so the current share of the winning group is its
     total divided by the number of copies.  All steps are aggregations keyed
-    by tracking id, so no parcel's lines are ever gathered in one task.
+    by tracking id, so no parcel's lines are ever gathered in one task, and
+    only the lines of ids that stand on two lines or more are grouped at all.
     """
-    parcel_cols = run.inputs.parcels.columns
     parcels = run.inputs.parcels.filter(F.col("tracking_id").isNotNull())
-    per_key = parcels.groupBy("tracking_id", version_key(parcel_cols).alias("_key")).agg(
+    repeated = parcels.groupBy("tracking_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("tracking_id")
+    per_key = parcels.join(repeated, "tracking_id", "left_semi").groupBy("tracking_id", version_key().alias("_key")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     best = per_key.groupBy(F.col("tracking_id").alias("_tid")).agg(
         F.max("_key").alias("_best"), F.max_by("_n", "_key").alias("_copies")
     )
-    priced = run.priced.filter(F.col("tracking_id").isNotNull()).withColumn("_key", version_key(parcel_cols))
+    priced = run.priced.filter(F.col("tracking_id").isNotNull()).withColumn("_key", version_key())
     tagged = priced.join(best, priced["tracking_id"] == best["_tid"])
     current = F.col("_key").eqNullSafe(F.col("_best"))
     groups = tagged.groupBy("legacy_shipper_id", "tracking_id", current.alias("_current"), "_copies").agg(

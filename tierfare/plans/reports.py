@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tierfare.config import BUCKET_TOTAL, BillingTerms
 from tierfare.functions.returns import is_return, is_return_spelled_any_way, qualifies_for_surcharge
 from tierfare.functions.tiers import THRESHOLD_COLUMNS, next_tier, threshold_of
-from tierfare.plans.monthly import CHARGE_TYPE, BillingRun
-
+from tierfare.plans.monthly import CHARGE_TYPE, BillingRun, charge
 
 
 def zero_charge() -> Column:
@@ -250,3 +249,24 @@ def tier_headroom(run: BillingRun) -> DataFrame:
         threshold_of(nxt, th, terms).alias("next_threshold"),
     )
     return out.withColumn("parcels_needed", F.col("next_threshold") - F.col("volume"))
+
+
+def shipper_tier_exposure(run: BillingRun) -> DataFrame:
+    """Per shipper, pricing region and tier: what the next tier up and down would change."""
+    lines = run.priced.filter(F.col("base_charge").isNotNull())
+    labels = run.terms.tier_labels
+
+    def difference(rate: str) -> Column:
+        return F.sum(charge(F.col("billable_weight"), F.col(rate)) - F.col("base_charge")).cast(CHARGE_TYPE)
+
+    def unreadable(rate: str, last: str) -> Column:
+        return F.count(F.when(F.col(rate).isNull() & (F.col("tier") != last), 1))
+
+    return lines.groupBy("legacy_shipper_id", "lane_region", "tier").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("base_charge").cast(CHARGE_TYPE).alias("base_charge"),
+        difference("rate_above").alias("up_difference"),
+        unreadable("rate_above", labels[-1]).alias("up_unreadable"),
+        difference("rate_below").alias("down_difference"),
+        unreadable("rate_below", labels[0]).alias("down_unreadable"),
+    )

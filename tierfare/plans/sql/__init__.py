@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-BUILDING_BLOCKS = ("priced", "current_state", "regioned")
+BUILDING_BLOCKS = ("priced", "prior_priced", "current_state", "regioned")
 
 
 def _text(name: str) -> str:

@@ -3,6 +3,6 @@ SELECT * EXCLUDE (rn) FROM (
         SELECT *,
             count(*) OVER (PARTITION BY tracking_id) AS versions,
             min(create_time) OVER (PARTITION BY tracking_id) AS first_seen,
-            row_number() OVER (PARTITION BY tracking_id ORDER BY last_calculated_date DESC NULLS LAST, extract_file DESC NULLS LAST, order_granular_status DESC NULLS LAST, billing_weight DESC NULLS LAST, legacy_shipper_id DESC NULLS LAST, shipper_name DESC NULLS LAST, billing_name DESC NULLS LAST, shipper_order_ref DESC NULLS LAST, customer_name DESC NULLS LAST, delivery_type_name DESC NULLS LAST, delivery_type_id DESC NULLS LAST, service_type DESC NULLS LAST, service_level DESC NULLS LAST, parcel_size_id DESC NULLS LAST, create_time DESC NULLS LAST, delivery_date DESC NULLS LAST, from_city DESC NULLS LAST, from_billing_zone DESC NULLS LAST, origin_hub DESC NULLS LAST, l1_name DESC NULLS LAST, l2_name DESC NULLS LAST, l3_name DESC NULLS LAST, to_postcode DESC NULLS LAST, to_billing_zone DESC NULLS LAST, destination_hub DESC NULLS LAST, delivery_fee DESC NULLS LAST, cod_value DESC NULLS LAST, cod_fee DESC NULLS LAST, insured_value DESC NULLS LAST, insurance_fee DESC NULLS LAST, rts_fee DESC NULLS LAST, handling_fee DESC NULLS LAST, total DESC NULLS LAST, script_id DESC NULLS LAST, script_version DESC NULLS LAST) AS rn
+            row_number() OVER (PARTITION BY tracking_id ORDER BY last_calculated_date DESC NULLS LAST, extract_file DESC NULLS LAST, order_granular_status DESC NULLS LAST, billing_weight DESC NULLS LAST, legacy_shipper_id DESC NULLS LAST, from_city DESC NULLS LAST, l2_name DESC NULLS LAST, create_time DESC NULLS LAST, delivery_date DESC NULLS LAST) AS rn
         FROM parcels WHERE tracking_id IS NOT NULL
     ) WHERE rn = 1

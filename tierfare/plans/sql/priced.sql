@@ -23,7 +23,7 @@ tiers AS (
     FROM volumes v LEFT JOIN volume_tiers t ON v.region = t.dest_island
 ),
 laned AS (
-    SELECT r.*, l.region_grouping AS lane_region, l.intra_island,
+    SELECT r.*, l.lane_code, l.region_grouping AS lane_region, l.intra_island,
         l.existing_rate, l.tier_1_rate, l.tier_2_rate, l.tier_3_rate, l.tier_4_rate, l.tier_5_rate,
         l.lane_code IS NOT NULL AS lane_hit
     FROM regioned r LEFT JOIN lane_rates l

@@ -1,51 +1,61 @@
-"""The rated parcels published as a table partitioned by billing month and bucket.
-
-Each month is its own versioned output (<root>/billing_month=<m>/): a rerun
-writes a complete new version of that month, partitioned by bucket, and
-publishes it with one commit record.  Readers resolve every month to its
-current version, so they see the old or the new month, never a mix, and
-other months are never touched.
+"""Tables that any reader can trust while they are replaced: files in new folders, one catalog view in front.
+
+Files are never changed.  A new version is written to a folder of its own, under
+a name that Spark's file listing skips, and then the catalog view is pointed at
+it.  That is a single step, so a reader who names the view gets the old or the
+new rows, never a mix, and a query that has started goes on with the files it
+began with.  Old folders stay until the operator's retention policy removes
+them.  On a cluster the views live in the shared metastore.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierfare.sinks.storage import Storage, VersionedOutput
 
-MONTH_PREFIX = "billing_month="
+def _quoted(path: str) -> str:
+    return "`" + path.replace("`", "``") + "`"
+
+
+def replace_table(df: DataFrame, root: str, view: str, *partition_by: str) -> DataFrame:
+    """Write df as the whole new content of `view` and return it read back.
+
+    df may read the view itself.  Partitioned rows are first dealt by
+    partition in pieces of even size, so the number of files follows the
+    amount of data and not the number of tasks.
+    """
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/_versions/{view}-{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_quoted, df.columns))} FROM parquet.{_quoted(path)}")
+    return spark.table(view)
+
+
+def _month_view(table: str, month: str) -> str:
+    return f"{table}_{month.replace('-', '_')}"
+
+
+def published_months(spark: SparkSession, table: str) -> list[str]:
+    """The months a table holds, such as 2026-11."""
+    database, _, name = table.rpartition(".")
+    names = [t.name for t in spark.catalog.listTables(database or None)]
+    found = [re.fullmatch(rf"{re.escape(name.lower())}_(\d{{4}})_(\d\d)", n) for n in names]
+    return sorted("-".join(m.groups()) for m in found if m)
+
 
+def publish_month(rated: DataFrame, root: str, month: str, table: str) -> None:
+    """Replace one month of `table`, partitioned by bucket; no other month is touched.
 
-def publish_month(rated: DataFrame, root: str, month: str) -> str:
+    Each month has a view of its own, and the table is the view over all months.
+    """
     spark = rated.sparkSession
-    out = VersionedOutput(spark, f"{root.rstrip('/')}/{MONTH_PREFIX}{month}")
-    version = VersionedOutput.new_version_id()
-    rated.write.mode("errorifexists").partitionBy("bucket").parquet(out.version_path(version))
-    out.publish(version, billing_month=month)
-    return out.version_path(version)
-
-
-def read_published(spark: SparkSession, root: str) -> DataFrame | None:
-    """The table as readers see it: the current version of every month, with billing_month."""
-    frames = []
-    for name in Storage(spark).list_names(root):
-        if not name.startswith(MONTH_PREFIX):
-            continue
-        current = VersionedOutput(spark, f"{root.rstrip('/')}/{name}").current_path()
-        if current:
-            month = name[len(MONTH_PREFIX):]
-            frames.append(spark.read.parquet(current).withColumn("billing_month", F.lit(month)))
-    if not frames:
-        return None
-    table = frames[0]
-    for f in frames[1:]:
-        table = table.unionByName(f, allowMissingColumns=True)
-    return table
-
-
-def partition_counts(spark: SparkSession, root: str) -> DataFrame:
-    table = read_published(spark, root)
-    if table is None:
-        return spark.createDataFrame([], "billing_month string, bucket string, rows bigint")
-    return table.groupBy("billing_month", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+    known = published_months(spark, table)
+    replace_table(rated, root, _month_view(table, month), "bucket")
+    if month not in known or not spark.catalog.tableExists(table):
+        months = sorted({*known, month})
+        parts = [f"SELECT '{m}' AS billing_month, * FROM {_month_view(table, m)}" for m in months]
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {' UNION ALL '.join(parts)}")

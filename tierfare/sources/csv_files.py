@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 from tierfare.config import DEFAULT_TERMS, BillingTerms, snake_case
 from tierfare.functions.csv_fields import field_values, is_blank, raw_fields
+from tierfare.sources.csv_records import records
 from tierfare.sources.extract_files import ExtractIngest
 
 PARTITION_BITS = 33
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per physical line: file_name (base name), line_number (from 1), line."""
-    text = spark.read.text(paths)
+def read_lines(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
+    """One row per physical line: file_name (base name), line_number (from 1), line.
+
+    Lines end with LF, CRLF or CR unless `line_end` is given.
+    """
+    text = spark.read.text(paths, lineSep=line_end)
     lines = text.select(
         F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0)).alias("file_name"),
         F.input_file_block_start().alias("_block"),
@@ -43,13 +47,20 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def scan_csv_folder(spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS) -> ExtractIngest:
+def scan_csv_folder(
+    spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS, cells_hold_line_breaks: bool = False
+) -> ExtractIngest:
     """Every *.csv file directly in a folder, each with its own header, aligned by column name.
 
     Returns the ingest, whose .rows are the parcel rows and .quarantine the
-    lines that could not be read.  An empty folder is an error.
+    lines that could not be read.  An empty folder is an error.  Large files
+    are split over many tasks either way; with `cells_hold_line_breaks`, lines
+    are first put together to records (see sources.csv_records).
     """
-    return ExtractIngest(read_lines(spark, f"{folder.rstrip('/')}/*.csv"), terms)
+    files = f"{folder.rstrip('/')}/*.csv"
+    if cells_hold_line_breaks:
+        return ExtractIngest(records(read_lines(spark, files, "\n")), terms)
+    return ExtractIngest(read_lines(spark, files), terms)
 
 
 def keep_positions(df: DataFrame, positions: list[int]) -> DataFrame:
@@ -97,77 +108,3 @@ def read_sheet(
         t = (types or {}).get(name)
         cols.append((cell.try_cast(t) if t else cell).alias(name))
     return body.select(*cols)
-
-
-def scan_csv_folder_multiline(
-    spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS
-) -> tuple[DataFrame, DataFrame]:
-    """Every *.csv file in a folder, where quoted cells may hold line breaks.
-
-    Spark's CSV reader applies one header to all the files it reads, and a
-    multi-line read cannot split a file, so files are grouped by their
-    header line (one small row per file) and each group is read on its own
-    with that header, then the groups are aligned by column name.  Each
-    file keeps its first 36 header columns; cells holding a null token are
-    null and Billing Weight becomes a decimal (null when unreadable).
-    Short records are padded.  A record with a filled cell beyond its header
-    is set aside as too_many_fields, since its cells may have shifted (a bare
-    2,5 is two cells), and one whose Billing Weight is not a number as bad_weight.
-    Returns (rows, quarantine): rows hold file_name plus the standard columns
-    in snake case; the quarantine names the file, tracking id, weight text
-    and reason.
-    """
-    pattern = f"{folder.rstrip('/')}/*.csv"
-    lines = read_lines(spark, pattern)
-    headers = lines.filter(F.col("line_number") == 1).select("file_name", "line").collect()
-    by_header: dict[str, list[str]] = {}
-    for row in headers:
-        by_header.setdefault(row.line, []).append(f"{folder.rstrip('/')}/{row.file_name}")
-    standard = [snake_case(h) for h in terms.standard_header]
-    frames = []
-    for header_line, paths in sorted(by_header.items()):
-        names = spark.createDataFrame([(header_line,)], "line string").select(
-            field_values(raw_fields(F.col("line"))).alias("h")
-        ).first().h
-        kept = names[: terms.kept_columns]
-        # one column more than the header shows what would be cut off
-        schema = ", ".join(f"`_c{i}` string" for i in range(len(names) + 1))
-        df = (
-            spark.read.options(
-                header="true",
-                multiLine="true",
-                quote='"',
-                escape='"',
-                ignoreLeadingWhiteSpace="false",
-                ignoreTrailingWhiteSpace="false",
-                nullValue="\u0000",
-                mode="PERMISSIVE",
-            )
-            .schema(schema)
-            .csv(sorted(paths))
-        )
-        cols = [F.url_decode(F.regexp_extract(F.input_file_name(), r"[^/]*$", 0)).alias("file_name")]
-        for i, name in enumerate(kept):
-            cell = F.col(f"_c{i}")
-            cols.append(F.when(~cell.isin(*terms.null_tokens), cell).alias(snake_case(name)))
-        frames.append(df.select(*cols, F.col(f"_c{len(names)}").isNotNull().alias("_too_many")))
-    if not frames:
-        raise ValueError(f"no CSV files in {folder}")
-    table = frames[0]
-    for f in frames[1:]:
-        table = table.unionByName(f, allowMissingColumns=True)
-    for name in standard:
-        if name not in table.columns:
-            table = table.withColumn(name, F.lit(None).cast("string"))
-    blank = F.greatest(*[F.col(c).isNotNull() for c in standard])
-    table = table.filter(blank | F.col("_too_many"))
-    number = F.col("billing_weight").isNull() | F.col("billing_weight").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-    readable = number & ~F.col("_too_many")
-    rows = table.filter(readable).withColumn("billing_weight", F.col("billing_weight").try_cast("decimal(18,6)"))
-    quarantine = table.filter(~readable).select(
-        "file_name",
-        "tracking_id",
-        F.col("billing_weight").alias("weight_text"),
-        F.when(F.col("_too_many"), "too_many_fields").otherwise("bad_weight").alias("reason"),
-    )
-    return rows.select("file_name", *standard), quarantine

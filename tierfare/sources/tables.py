@@ -21,6 +21,8 @@ VOLUME_TIERS = "volume_tiers"
 LANE_RATES = "lane_rates"
 EXTRACT_LINES = "extract_lines"
 SAVED_RESULTS = "saved_results"
+REMARK_FILES = "remark_files"
+RATE_CARD_LINES = "rate_card_lines"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -82,12 +84,18 @@ class BillingInputs:
     terms: BillingTerms = DEFAULT_TERMS
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS) -> "BillingInputs":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, terms: BillingTerms = DEFAULT_TERMS, prefix: str = ""
+    ) -> "BillingInputs":
+        """The inputs in a folder; `prefix` names another month's tables, such as prior_ for the month before.
+
+        The region sheet serves all months.
+        """
         return cls(
-            parcels=read_table(spark, folder, PARCELS),
+            parcels=read_table(spark, folder, prefix + PARCELS),
             area_regions=read_table(spark, folder, AREA_REGIONS),
-            volume_tiers=read_table(spark, folder, VOLUME_TIERS),
-            lane_rates=read_table(spark, folder, LANE_RATES),
+            volume_tiers=read_table(spark, folder, prefix + VOLUME_TIERS),
+            lane_rates=read_table(spark, folder, prefix + LANE_RATES),
             terms=terms,
         )
 
