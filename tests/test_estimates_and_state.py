@@ -5,10 +5,11 @@ import math
 from pyspark.sql import functions as F
 
 from tierfare.jobs.billing import billing_run
-from tierfare.operators.current_state import current_rows, merge_current_state
+from tierfare.operators.current_state import current_rows, current_state, merge_current_state
+from tierfare.operators.stored_state import merge_corrections, merge_into_state, stored_state
 from tierfare.plans import regions, sampling
+from tierfare.plans.corrections import corrected_states
 from tierfare.plans.parcel_checks import heavy_hitter_shippers
-from tierfare.plans.regions import parcel_current_state
 from tierfare.sources.saved_results import saved_result_failures, saved_result_rows
 from tierfare.sources.tables import BillingInputs
 
@@ -103,12 +104,38 @@ def test_current_state_merge_is_order_free_and_idempotent(spark, sf001):
     for f in files:
         state = merge_current_state(state, parcels.filter(F.col("extract_file") == f))
     state = merge_current_state(state, parcels.filter(F.col("extract_file") == files[0]))
-    one_by_one = current_rows(state).select(*parcel_current_state(parcels).columns)
-    at_once = parcel_current_state(parcels)
+    one_by_one = current_rows(state)
+    at_once = current_state(parcels)
     assert one_by_one.exceptAll(at_once).count() == 0
     assert at_once.exceptAll(one_by_one).count() == 0
 
 
+def test_files_and_corrections_merge_into_one_stored_table(spark, sf0001, scratch_dir):
+    # made up for the test: a parcel that the extract lacks, and an older correction that arrives late
+    parcels = BillingInputs.from_folder(spark, sf0001).parcels
+    known = parcels.filter("tracking_id is not null").first().tracking_id
+
+    def correction(tracking, status, day, result):
+        return spark.sql(
+            f"SELECT '{tracking}' AS tracking_id, struct('{status}' AS order_granular_status, CAST(NULL AS DECIMAL(18,6)) AS billing_weight,"
+            f" TIMESTAMP_NTZ '2027-01-0{day} 00:00:00' AS updated_at_ts, {result}L AS result_id, 0 AS row_index) AS correction"
+        )
+
+    table = "state_of_the_test"
+    files = [r[0] for r in parcels.select("extract_file").distinct().collect()]
+    merge_into_state(parcels.filter(F.col("extract_file") == files[0]), scratch_dir, table)
+    merge_into_state(parcels, scratch_dir, table)
+    unknown = merge_corrections(correction(known, "Lost", 2, 1).union(correction("nowhere", "Lost", 2, 1)), scratch_dir, table)
+    assert [r.tracking_id for r in unknown.collect()] == ["nowhere"]
+    before = corrected_states(stored_state(spark, table)).collect()
+    merge_corrections(correction(known, "Completed", 1, 9), scratch_dir, table)
+    merge_into_state(parcels, scratch_dir, table)
+    after = corrected_states(stored_state(spark, table)).collect()
+    assert sorted(map(repr, before)) == sorted(map(repr, after))
+    assert len(after) == parcels.select("tracking_id").filter("tracking_id is not null").distinct().count()
+    assert [r.order_granular_status for r in after if r.source == "correction"] == ["Lost"]
+
+
 def test_saved_results_made_up(spark):
     # made up for the test: finished, failed, truncated and row-less query results
     body = '{"query_result": {"data": {"rows": [%s]}}}'

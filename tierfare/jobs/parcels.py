@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfare.operators.stored_state import merge_into_state, state_table, stored_state
 from tierfare.plans import parcel_checks, regions
+from tierfare.sinks.storage import output_root
 from tierfare.sources.tables import PARCELS, read_table
 
 
@@ -77,9 +79,14 @@ def extract_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parcel_checks.extract_file_summary(_parcels(spark, tables_dir))
 
 
-def parcel_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per tracking id, the latest calculation winning."""
-    return regions.parcel_current_state(_parcels(spark, tables_dir))
+def parcel_current_state(spark: SparkSession, tables_dir: str, root: str | None = None, table: str | None = None) -> DataFrame:
+    """One current row per tracking id, the latest calculation winning, merged into a stored table.
+
+    The table is named after the tables folder unless `table` is given.
+    """
+    table = table or state_table(tables_dir)
+    merge_into_state(_parcels(spark, tables_dir), root or output_root(spark, "parcel_state"), table)
+    return regions.parcel_current_state(stored_state(spark, table))
 
 
 def restated_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:

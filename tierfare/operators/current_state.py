@@ -83,14 +83,15 @@ def merge_current_state(state: DataFrame | None, lines: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(state: DataFrame) -> DataFrame:
-    """Flatten a current-state table into one row per tracking id."""
+def current_rows(state: DataFrame, *more: str) -> DataFrame:
+    """Flatten a current-state table into one row per tracking id; columns named in `more` stay."""
     winner_fields = [c for c in STATE_COLUMNS if c != "tracking_id"]
     return state.select(
         "tracking_id",
         *[F.col(f"winner.{c}").alias(c) for c in winner_fields],
         F.aggregate(F.map_values("file_lines"), F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("versions"),
         "first_seen",
+        *more,
     )
 
 

@@ -10,7 +10,7 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfare.functions.weights import billable_weight
@@ -20,36 +20,30 @@ from tierfare.sources.tables import checked_broadcast
 
 
 def latest_corrections(saved_rows: DataFrame) -> DataFrame:
+    """The newest saved row per tracking id: (tracking_id, correction)."""
     rows = saved_rows.filter(F.col("tracking_id").isNotNull() & F.col("updated_at_ts").isNotNull())
     order = F.struct("updated_at_ts", "result_id", "row_index")
-    value = F.struct("order_granular_status", "billing_weight", "updated_at_ts")
-    return rows.groupBy(F.col("tracking_id").alias("_ctid")).agg(F.max_by(value, order).alias("_c"))
+    value = F.struct("order_granular_status", "billing_weight", "updated_at_ts", "result_id", "row_index")
+    return rows.groupBy("tracking_id").agg(F.max_by(value, order).alias("correction"))
 
 
-def apply_status_corrections(current: DataFrame, saved_rows: DataFrame) -> DataFrame:
-    """Merge the newest corrections into current-state rows keyed by tracking_id."""
-    corr = latest_corrections(saved_rows)
-    joined = current.join(corr, current["tracking_id"] == corr["_ctid"], "left")
-    newer = F.col("_c.updated_at_ts") > F.col("last_calculated_date")
-    applies = F.coalesce(newer, F.lit(False))
-    return joined.select(
+def corrected_states(current: DataFrame) -> DataFrame:
+    """Current-state rows with their `correction` applied where it is newer than the last calculation."""
+    applies = F.coalesce(F.col("correction.updated_at_ts") > F.col("last_calculated_date"), F.lit(False))
+
+    def corrected(name: str) -> Column:
+        return F.when(applies, F.coalesce(f"correction.{name}", name)).otherwise(F.col(name)).alias(name)
+
+    return current.select(
         "tracking_id",
-        F.when(applies, F.coalesce(F.col("_c.order_granular_status"), F.col("order_granular_status")))
-        .otherwise(F.col("order_granular_status"))
-        .alias("order_granular_status"),
-        F.when(applies, F.coalesce(F.col("_c.billing_weight"), F.col("billing_weight")))
-        .otherwise(F.col("billing_weight"))
-        .alias("billing_weight"),
+        corrected("order_granular_status"),
+        corrected("billing_weight"),
         "last_calculated_date",
-        F.when(applies, F.col("_c.updated_at_ts")).alias("corrected_at"),
+        F.when(applies, F.col("correction.updated_at_ts")).alias("corrected_at"),
         F.when(applies, F.lit("correction")).otherwise(F.lit("extract")).alias("source"),
     )
 
 
-def corrected_parcels(parcels: DataFrame, saved_rows: DataFrame) -> DataFrame:
-    return apply_status_corrections(current_state(parcels), saved_rows)
-
-
 def unmatched_corrections(parcels: DataFrame, saved_rows: DataFrame) -> DataFrame:
     """Saved rows whose tracking id matches no parcel line of the month.
 
@@ -76,9 +70,9 @@ def correction_credit_notes(run: BillingRun, saved_rows: DataFrame) -> DataFrame
     tier, rate and the heaviest weight stay as the month had them.
     """
     parcels = run.inputs.parcels
-    ids = checked_broadcast(latest_corrections(saved_rows).select(F.col("_ctid").alias("tracking_id")), run.terms.broadcast_row_limit)
-    current = current_state(parcels.join(ids, "tracking_id", "left_semi")).checkpoint()
-    corrected = apply_status_corrections(current, saved_rows).filter(F.col("source") == "correction").select(
+    corrections = checked_broadcast(latest_corrections(saved_rows), run.terms.broadcast_row_limit)
+    current = current_state(parcels.join(corrections, "tracking_id", "left_semi")).checkpoint()
+    corrected = corrected_states(current.join(corrections, "tracking_id")).filter(F.col("source") == "correction").select(
         F.col("tracking_id").alias("_id"),
         F.col("order_granular_status").alias("_status"),
         F.col("billing_weight").alias("_weight"),

@@ -176,8 +176,9 @@ def unmapped_destinations(inputs: BillingInputs) -> DataFrame:
     )
 
 
-def parcel_current_state(parcels: DataFrame) -> DataFrame:
-    return current_state(parcels).select(
+def parcel_current_state(state: DataFrame) -> DataFrame:
+    """The report's columns of current-state rows."""
+    return state.select(
         "tracking_id",
         "legacy_shipper_id",
         "order_granular_status",
