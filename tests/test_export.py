@@ -1,11 +1,9 @@
-"""The bucket export: capped, headed files that hold every rated row once, plain or compacted."""
+"""The bucket export: capped, headed files that hold every rated row once."""
 
 import csv
 import glob
 import os
 
-import pytest
-
 from tierfare.config import DEFAULT_TERMS
 from tierfare.plans.export import export_files_report, monthly_export, rated_files
 from tierfare.plans.monthly import BillingRun
@@ -13,13 +11,12 @@ from tierfare.sinks.storage import VersionedOutput
 from tierfare.sources.tables import BillingInputs
 
 
-@pytest.mark.parametrize("compact", [False, True])
-def test_files_hold_every_rated_row_once(spark, sf001, scratch_dir, compact):
+def test_files_hold_every_rated_row_once(spark, sf001, scratch_dir):
     inputs = BillingInputs.from_folder(spark, sf001, DEFAULT_TERMS.with_options(file_cap=700))
     inputs.parcels = inputs.parcels.repartition(6)
     run = BillingRun(inputs)
     root = f"{scratch_dir}/export"
-    manifest = export_files_report(run, root, compact=compact).collect()
+    manifest = export_files_report(run, root).collect()
     assert all(1 <= r.rows <= 700 for r in manifest)
     per_bucket = {}
     for r in manifest:
@@ -33,12 +30,9 @@ def test_files_hold_every_rated_row_once(spark, sf001, scratch_dir, compact):
         with open(path, newline="", encoding="utf-8") as f:
             header = next(csv.reader(f))
         assert header[0] == "tracking_id"
-    if compact:
-        files = {r.bucket: 0 for r in manifest}
-        for r in manifest:
-            files[r.bucket] += 1
-        for bucket, n in files.items():
-            assert n <= -(-expected[bucket] // 700) + 2
+    # the number of files follows the rows, not the six tasks that read the parcels
+    for bucket, rows in expected.items():
+        assert sum(r.bucket == bucket for r in manifest) <= -(-rows // 700) + 1
 
 
 def test_rerun_is_a_no_op_and_keeps_the_published_version(spark, sf0001, scratch_dir):
@@ -55,8 +49,8 @@ def test_rerun_is_a_no_op_and_keeps_the_published_version(spark, sf0001, scratch
 
 def test_unverified_counts_equal_verified_counts(spark, sf0001, scratch_dir):
     run = BillingRun(BillingInputs.from_folder(spark, sf0001))
-    verified = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/v").collect()}
-    quick = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/q", verify=False).collect()}
+    verified = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/v", verify=True).collect()}
+    quick = {r.bucket: r.rows for r in monthly_export(run, f"{scratch_dir}/q").collect()}
     assert verified == quick
 
 

@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def number_rows(df: DataFrame, order: list[Column], group: str | None = None, name: str = "position") -> DataFrame:
-    """Add `name`: the 1-based place of each row in `order` (within `group` when given)."""
+def number_rows(
+    df: DataFrame, order: list[Column], group: str | None = None, name: str = "position", keep: list[str] | None = None
+) -> DataFrame:
+    """Add `name`: the 1-based place of each row in `order` (within `group` when given).
+
+    Only the columns named in `keep` (all by default) are written to the checkpoint.
+    """
     keys = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
-    ids = df.orderBy(*keys).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    ids = df.orderBy(*keys).select(*(keep or df.columns), F.monotonically_increasing_id().alias("_id")).checkpoint()
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), PARTITION_BITS)).withColumn(
         "_local", F.col("_id").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1))
     )

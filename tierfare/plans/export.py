@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from tierfare.plans.lanes import validate_lookup_keys
 from tierfare.plans.monthly import RATED_COLUMNS, TIER_REPORT_COLUMNS, BillingRun
-from tierfare.plans.reports import bucket_reconciliation
 from tierfare.sinks.bucket_files import (
     bucket_counts,
     export_bucket_files,
     file_manifest,
     read_csv,
+    recorded_counts,
     run_key,
     write_csv,
 )
@@ -41,20 +41,18 @@ def read_tier_report_file(run: BillingRun, path: str) -> DataFrame:
 
 
 def export_run(
-    run: BillingRun, root: str, compact: bool = False, parcel_source: DataFrame | None = None, extra_outputs: dict | None = None
+    run: BillingRun, root: str, parcel_source: DataFrame | None = None, extra_outputs: dict | None = None
 ) -> str:
     """Write (or resume) the month's export under root and return its version folder.
 
-    compact=True regroups rows by bucket before writing so files come out
-    near the cap (one extra shuffle; worth it when the input has many more
-    tasks than the output needs files).  When the parcels were derived,
-    parcel_source is the table they come from: a run is known by its files.
+    When the parcels were derived, parcel_source is the table they come from:
+    a run is known by its files.
     extra_outputs are written beside the tier report, by folder name.
     """
     spark = run.inputs.parcels.sparkSession
     inputs = run.inputs
     key = run_key(
-        spark, [parcel_source or inputs.parcels, inputs.area_regions, inputs.volume_tiers, inputs.lane_rates], run.terms, "monthly_export"
+        spark, [parcel_source or inputs.parcels, inputs.area_regions, inputs.volume_tiers, inputs.lane_rates], run.terms, "monthly_export, rows counted"
     )
     return export_bucket_files(
         run.rated,
@@ -62,30 +60,28 @@ def export_run(
         key,
         run.terms.file_cap,
         extra_outputs={TIER_REPORT_FOLDER: lambda path: write_tier_report_file(run, path), **(extra_outputs or {})},
-        compact=compact,
+        terms=run.terms,
     )
 
 
-def monthly_export(run: BillingRun, root: str, verify: bool = True, compact: bool = False) -> DataFrame:
+def monthly_export(run: BillingRun, root: str, verify: bool = False) -> DataFrame:
     """Run the whole monthly export and reconcile rows per bucket with the total.
 
-    With verify (the default) the counts come from reading the written files
-    back, which proves the files hold every row once; without it they come
-    from the same rollup as bucket_reconciliation, which costs no second
-    pass over the output.
+    The rows were counted as they were written.  With verify they are counted
+    anew by reading all files back.
     """
     spark = run.inputs.parcels.sparkSession
-    version_dir = export_run(run, root, compact)
+    version_dir = export_run(run, root)
     if not verify:
-        return bucket_reconciliation(run).select("bucket", "rows")
+        return bucket_counts(spark, recorded_counts(spark, version_dir), run.terms)
     manifest = file_manifest(spark, version_dir, _schema_without(run.rated, "bucket"))
     return bucket_counts(spark, manifest, run.terms)
 
 
-def export_files_report(run: BillingRun, root: str, compact: bool = False) -> DataFrame:
+def export_files_report(run: BillingRun, root: str) -> DataFrame:
     """One row per file of the month's export: bucket, relative path and data rows."""
     spark = run.inputs.parcels.sparkSession
-    version_dir = export_run(run, root, compact)
+    version_dir = export_run(run, root)
     return file_manifest(spark, version_dir, _schema_without(run.rated, "bucket"))
 
 

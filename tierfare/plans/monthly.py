@@ -269,7 +269,6 @@ class BillingRun:
         base = base.join(tiers, base["lane_region"] == tiers["_tier_region"], "left")
 
         rate_texts = [F.col(f"_rate_text_{k}") for k in range(6)]
-        nothing = F.lit(None).cast("string")
         rate_value = parse_rate(select_by_tier(F.col("tier"), rate_texts, terms))
         reject = (
             F.when(F.col("_lane_hit").isNull(), F.lit(REJECT_NO_LANE))
@@ -284,9 +283,8 @@ class BillingRun:
                 "reject_reason": reject,
                 "billable_weight": weight,
                 "existing_rate_value": parse_rate(F.col("_rate_text_0")),
-                # the lane's rates one tier up and one tier down
-                "rate_above": parse_rate(select_by_tier(F.col("tier"), [*rate_texts[1:], nothing], terms)),
-                "rate_below": parse_rate(select_by_tier(F.col("tier"), [nothing, *rate_texts[:-1]], terms)),
+                # the lane's rates in the order of the tiers, for pricing at another tier
+                "tier_rates": F.array(*[parse_rate(t) for t in rate_texts]),
             }
         )
         out = out.withColumn("rate", F.when(F.col("reject_reason").isNull(), rate_value))

@@ -123,8 +123,8 @@ def duplicate_tracking_ids(parcels: DataFrame) -> DataFrame:
         .groupBy("tracking_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("extract_file").alias("files"),
-            F.count_distinct("last_calculated_date").alias("calculations"),
+            F.size(F.collect_set("extract_file")).cast("bigint").alias("files"),
+            F.size(F.collect_set("last_calculated_date")).cast("bigint").alias("calculations"),
             F.sort_array(F.collect_set("order_granular_status")).alias("statuses"),
         )
         .filter(F.col("lines") >= 2)

@@ -7,32 +7,26 @@ from pyspark.sql import functions as F
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """One row per column of df, computed in a single aggregation pass."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    types = dict(df.dtypes)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(types[c]).alias("type"),
-            F.col(f"_nn{i}").alias("non_null"),
-            F.col(f"_d{i}").alias("distinct_values"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return stats.select(F.col("_rows").alias("rows"), F.explode(F.array(*entries)).alias("_e")).select(
-        F.lit(name).alias("table_name"),
-        "_e.column_name",
-        F.col("_e.position").cast("int").alias("position"),
-        "_e.type",
-        "rows",
-        "_e.non_null",
-        "_e.distinct_values",
+    """One row per column of df.
+
+    Values travel as narrow pairs (column, value) that each task has counted
+    first, so no row is multiplied at its full width.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").cast("string").alias("value")) for i, c in enumerate(df.columns, 1)])
+    values = df.select(F.inline(cells)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("position").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+    )
+    columns = [(name, c, i, t) for i, (c, t) in enumerate(df.dtypes, 1)]
+    listed = df.sparkSession.createDataFrame(columns, "table_name string, column_name string, position int, type string")
+    return listed.join(found, "position", "left").select(
+        "table_name",
+        "column_name",
+        "position",
+        "type",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "non_null", "distinct_values")],
     )
 
 

@@ -21,9 +21,6 @@ from tierfare.plans.monthly import BillingRun, with_volume_region
 from tierfare.operators.ordering import ranked
 from tierfare.sources.tables import BillingInputs
 
-REGION_MATCH_LIMIT_FOR_EXACT = 1000
-
-
 def regioned(inputs: BillingInputs, parcels: DataFrame | None = None) -> DataFrame:
     """Parcels (or the given rows) with their volume region; unmatched rows keep a null region."""
     rows = inputs.parcels if parcels is None else parcels
@@ -46,32 +43,16 @@ def region_volume(inputs: BillingInputs) -> DataFrame:
     )
 
 
-def approx_distinct_parcels_by_region(inputs: BillingInputs, rsd: float = 0.01) -> DataFrame:
-    """Distinct tracking ids per region from a HyperLogLog++ sketch.
+def approx_distinct_parcels_by_region(inputs: BillingInputs, log_size: int = 14) -> DataFrame:
+    """Distinct tracking ids per region from one HyperLogLog sketch of 2^log_size cells.
 
-    The sketch merges partially in every task.  Regions whose estimate is
-    small are recounted exactly (a cheap pass over only their rows), so an
-    estimate below the exact-count limit is always the true count.
+    The sketch merges partially in every task.  It lists the first few
+    hundred ids of a region one by one, so small regions are exact.
     """
-    rows = regioned(inputs).filter(F.col("region").isNotNull())
-    sketch = rows.groupBy("region").agg(
-        F.count("tracking_id").alias("volume"),
-        F.approx_count_distinct("tracking_id", rsd).alias("_estimate"),
-    )
-    small = sketch.filter(F.col("_estimate") < REGION_MATCH_LIMIT_FOR_EXACT).select(F.col("region").alias("_small"))
-    exact = (
-        rows.join(F.broadcast(small), rows["region"] == small["_small"], "left_semi")
-        .groupBy(F.col("region").alias("_exact_region"))
-        .agg(F.count_distinct("tracking_id").alias("_exact"))
-    )
-    out = sketch.join(F.broadcast(exact), sketch["region"] == exact["_exact_region"], "left")
-    estimate = F.coalesce(F.col("_exact"), F.col("_estimate"))
-    return out.select(
-        "region",
-        "volume",
-        estimate.alias("distinct_estimate"),
-        (F.col("volume").cast("double") / estimate).alias("inflation"),
-    )
+    sketch = F.hll_sketch_agg("tracking_id", log_size)
+    regions = regioned(inputs).filter(F.col("region").isNotNull()).groupBy("region")
+    out = regions.agg(F.count("tracking_id").alias("volume"), F.hll_sketch_estimate(sketch).alias("distinct_estimate"))
+    return out.withColumn("inflation", F.try_divide(F.col("volume").cast("double"), F.col("distinct_estimate")))
 
 
 def approx_weight_quantiles_by_region(inputs: BillingInputs, accuracy: int = 10000) -> DataFrame:

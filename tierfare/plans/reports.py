@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierfare.config import BUCKET_TOTAL, BillingTerms
 from tierfare.functions.returns import is_return, is_return_spelled_any_way, qualifies_for_surcharge
-from tierfare.functions.tiers import THRESHOLD_COLUMNS, next_tier, threshold_of
+from tierfare.functions.tiers import THRESHOLD_COLUMNS, next_tier, select_by_tier, threshold_of
 from tierfare.plans.monthly import CHARGE_TYPE, BillingRun, charge
 
 
@@ -255,6 +255,14 @@ def shipper_tier_exposure(run: BillingRun) -> DataFrame:
     """Per shipper, pricing region and tier: what the next tier up and down would change."""
     lines = run.priced.filter(F.col("base_charge").isNotNull())
     labels = run.terms.tier_labels
+    rates = [F.get("tier_rates", F.lit(k)) for k in range(len(labels))]
+    nothing = F.lit(None).cast("bigint")
+    lines = lines.withColumns(
+        {
+            "rate_above": select_by_tier(F.col("tier"), [*rates[1:], nothing], run.terms),
+            "rate_below": select_by_tier(F.col("tier"), [nothing, *rates[:-1]], run.terms),
+        }
+    )
 
     def difference(rate: str) -> Column:
         return F.sum(charge(F.col("billable_weight"), F.col(rate)) - F.col("base_charge")).cast(CHARGE_TYPE)

@@ -1,9 +1,10 @@
 """Rated parcels written as headed CSV files, one folder per export bucket.
 
 The whole month is written by one Spark job partitioned by bucket, with
-maxRecordsPerFile as the file cap: each task writes its own files per
-bucket, so there is no shuffle and no file above the cap, and a task with
-no rows for a bucket writes no file for it.
+maxRecordsPerFile as the file cap.  Rows are dealt by bucket first, in pieces
+of even size: a large bucket is split over many tasks and a small one comes
+out as one file, so the number of files follows the rows and the cap, not the
+number of tasks that read the input.
 
 The export is restartable.  A run writes into a version folder named after
 its run key (a fingerprint of the inputs and terms).  Each attempt writes
@@ -21,7 +22,7 @@ import hashlib
 import json
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,40 +94,20 @@ def bucket_folders(storage: Storage, folder: str) -> dict[str, str]:
     return out
 
 
-def compact_by_bucket(df: DataFrame, cap: int) -> DataFrame:
-    """Regroup rows so that each task holds about `cap` rows of a single bucket.
-
-    Without this, every task writes one short file per bucket it touches,
-    which on a large input means millions of small files.  A bucket of r
-    rows is given ceil(r / cap) slots and each row a slot from a hash of the
-    whole row, so a bucket holding a third of the month is still written by
-    many tasks in parallel and its files come out close to the cap.  The
-    bucket sizes are one small aggregate (one row per bucket).
-    """
-    sizes = df.groupBy("bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    slots = sizes.select("bucket", F.ceil(F.col("_rows") / F.lit(cap)).cast("int").alias("_slots"))
-    total = sum(r._slots for r in slots.collect())
-    salted = df.join(F.broadcast(slots), "bucket").withColumn(
-        "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots"))
-    )
-    return salted.repartition(max(total, 1), "bucket", "_slot").drop("_slots", "_slot").select(*df.columns)
-
-
 def export_bucket_files(
     rated: DataFrame,
     root: str,
     key: str,
     cap: int,
     extra_outputs: dict | None = None,
-    compact: bool = False,
+    terms: BillingTerms = DEFAULT_TERMS,
 ) -> str:
     """Write (or finish writing) the bucket files of run `key` under `root`; return the version folder.
 
     extra_outputs maps a sub-folder name to a callable(path) that writes
     one more output of the run (such as the tier report) if it is missing.
-    With compact=True the rows are first regrouped by bucket (one shuffle)
-    so that files come out near the cap; otherwise no shuffle is added and
-    each task writes its own capped files.
+    The rows of each bucket are counted as they are written and kept in the
+    bucket's record (see `recorded_counts`).
     """
     spark = rated.sparkSession
     out = VersionedOutput(spark, root)
@@ -143,8 +124,9 @@ def export_bucket_files(
     complete_marker = f"{version_dir}/_buckets_complete"
     if not storage.exists(complete_marker):
         todo = rated.filter(~F.col("bucket").isin(*sorted(done))) if done else rated
-        if compact:
-            todo = compact_by_bucket(todo, cap)
+        counted = Observation()
+        counts = [F.count(F.when(F.col("bucket") == b, 1)).alias(b) for b in terms.bucket_names]
+        todo = todo.hint("rebalance", "bucket").observe(counted, *counts)
         attempt = f"{version_dir}/_attempts/{VersionedOutput.new_version_id()}"
         write_csv(todo, attempt, cap=cap, partition_by="bucket")
         for bucket, folder in bucket_folders(storage, attempt).items():
@@ -153,7 +135,7 @@ def export_bucket_files(
                 # left by a run that stopped before it recorded the bucket
                 storage.rename(target, f"{attempt}-unrecorded/bucket={bucket}")
             storage.rename(folder, target)
-            storage.write_text(f"{version_dir}/_done/{quote(bucket)}", "")
+            storage.write_text(f"{version_dir}/_done/{quote(bucket)}", str(counted.get[bucket]))
         storage.write_text(complete_marker, "")
     current = out.current()
     if current is None or current.get("version") != key:
@@ -161,6 +143,13 @@ def export_bucket_files(
     return version_dir
 
 
+def recorded_counts(spark: SparkSession, version_dir: str) -> DataFrame:
+    """Rows written per bucket (bucket, rows), from the records of the run."""
+    storage, records = Storage(spark), f"{version_dir}/_done"
+    counts = [(unquote(name), int(storage.read_text(f"{records}/{name}"))) for name in storage.list_names(records)]
+    return spark.createDataFrame(counts, "bucket string, rows bigint")
+
+
 def file_manifest(spark: SparkSession, version_dir: str, schema: T.StructType) -> DataFrame:
     """One row per written file: bucket, path relative to the output root, data rows."""
     if not bucket_folders(Storage(spark), version_dir):
@@ -173,7 +162,7 @@ def file_manifest(spark: SparkSession, version_dir: str, schema: T.StructType) -
 
 
 def bucket_counts(spark: SparkSession, manifest: DataFrame, terms: BillingTerms = DEFAULT_TERMS) -> DataFrame:
-    """Rows per bucket from a file manifest, every bucket listed (zeros included), plus the total."""
+    """Rows per bucket from recorded counts or a file manifest, every bucket listed (zeros included), plus the total."""
     names = spark.createDataFrame([(b,) for b in terms.bucket_names], "bucket string")
     per_bucket = manifest.groupBy("bucket").agg(F.sum("rows").alias("rows"))
     listed = names.join(per_bucket, "bucket", "left").select(
