@@ -7,6 +7,11 @@ three steps however long the piece is.  Entries whose neighbours have changed
 since are skipped.  A piece of n bytes takes O(n log n) steps at most, where
 rescanning the list after each merge would take O(n^2).
 
+Most pieces are words.  All new words of a slice of texts share one list and one
+queue: a bucket then holds the same merge of many words, which is done at once.
+A word takes one merge of a bucket at a time, its leftmost, so merges that this
+makes possible at a lower rank come first, as they do in a word on its own.
+
 Defined cases: null texts count as empty and have no ids; decoding gives the
 text's bytes back exactly; ids outside the vocabulary cannot be decoded and
 raise an error.
@@ -17,7 +22,6 @@ from __future__ import annotations
 import base64
 import os
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,44 +35,55 @@ from tierfare.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PIECES = 300_000  # pieces remembered per Python worker; the memory starts anew beyond
+KNOWN_PIECES = 400_000  # words remembered per Python worker, some 150 bytes each; beyond, those not in use are forgotten
+WORD_BYTES = 100  # longer pieces are encoded one by one and not remembered
+SLICE_CHARS = 4_000_000  # texts that are split at once
 
 
 class RankQueue:
-    """Linked-list positions by merge rank, lowest rank and leftmost position first."""
+    """Linked-list positions in buckets by merge rank; the lowest rank in use is found by its bits."""
 
     def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list] = {}
         self.top, self.middle, self.low = 0, {}, {}
 
-    def push(self, rank: int, position: int) -> None:
+    def bucket(self, rank: int) -> list:
+        """The bucket of a rank, to add to."""
         bucket = self.buckets.get(rank)
         if bucket is None:
-            self.buckets[rank] = [position]
+            bucket = self.buckets[rank] = []
             self.low[rank >> 6] = self.low.get(rank >> 6, 0) | 1 << (rank & 63)
             self.middle[rank >> 12] = self.middle.get(rank >> 12, 0) | 1 << (rank >> 6 & 63)
             self.top |= 1 << (rank >> 12)
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int] | None:
+        return bucket
+
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add an array of positions to each bucket; negative ranks have none."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])) if len(ranks) else order
+        stops = [*starts[1:].tolist(), len(ranks)]
+        for rank, start, stop in zip(ranks[starts].tolist(), starts.tolist(), stops):
+            if rank >= 0:
+                self.bucket(rank).append(positions[start:stop])
+
+    def lowest(self) -> int | None:
         if not self.top:
             return None
         high = (self.top & -self.top).bit_length() - 1
         word = self.middle[high]
         mid = high << 6 | (word & -word).bit_length() - 1
         word = self.low[mid]
-        rank = mid << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[mid] &= ~(1 << (rank & 63))
-            if not self.low[mid]:
-                self.middle[high] &= ~(1 << (mid & 63))
-                if not self.middle[high]:
-                    self.top &= ~(1 << high)
-        return rank, position
+        return mid << 6 | (word & -word).bit_length() - 1
+
+    def remove(self, rank: int) -> list:
+        """Take a bucket out of the queue."""
+        self.low[rank >> 6] &= ~(1 << (rank & 63))
+        if not self.low[rank >> 6]:
+            self.middle[rank >> 12] &= ~(1 << (rank >> 6 & 63))
+            if not self.middle[rank >> 12]:
+                self.top &= ~(1 << (rank >> 12))
+        return self.buckets.pop(rank)
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -85,12 +100,14 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         rank = ranks.get(piece[at : after[middle]], -1) if middle < size else -1
         rank_at[at] = rank
         if rank >= 0:
-            queue.push(rank, at)
+            heappush(queue.bucket(rank), at)
 
     for at in range(size - 1):
         pair(at)
-    while (lowest := queue.pop()) is not None:
-        rank, at = lowest
+    while (rank := queue.lowest()) is not None:
+        at = heappop(queue.buckets[rank])
+        if not queue.buckets[rank]:
+            queue.remove(rank)
         if rank_at[at] != rank:
             continue
         gone = after[at]
@@ -108,38 +125,106 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Pieces(dict):
-    """Ids of the pieces met so far."""
+class Pairs:
+    """Rank of the token that two neighbouring tokens make, for arrays of token ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        found = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        self.keys = np.array(sorted(found), np.int64)
+        self.ranks = np.array([found[k] for k in self.keys.tolist()] + [-1], np.int64)
+        self.keys = np.append(self.keys, -1)  # met by keys beyond the last
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """-1 where the vocabulary lacks the pair or a token is -1."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], -1)
+
+
+def merge_words(words: list[bytes], single: np.ndarray, pairs: Pairs) -> list[bytes]:
+    """Token ids of each word, as the bytes of 32-bit numbers; `single` has the id of each byte."""
+    sizes = np.array([len(w) for w in words])
+    ends = np.cumsum(sizes)
+    size = int(ends[-1])
+    word = np.repeat(np.arange(len(words)), sizes)
+    # position `size` stands for no neighbour
+    token = np.append(single[np.frombuffer(b"".join(words), np.uint8)], -1)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    after[ends - 1] = before[ends - sizes] = size
+    rank_at = pairs.rank(token, token[after % (size + 1)])
+    queue = RankQueue()
+    queue.push_all(rank_at, np.arange(size + 1))
+    while (rank := queue.lowest()) is not None:
+        at = np.sort(np.concatenate(queue.remove(rank)))
+        at = at[rank_at[at] == rank]
+        if not len(at):
+            continue
+        owner = word[at]
+        leftmost = np.append(True, owner[1:] != owner[:-1])
+        if not leftmost.all():
+            queue.bucket(rank).append(at[~leftmost])
+            at = at[leftmost]
+        gone = after[at]
+        following, leading = after[gone], before[at]
+        after[at], before[following] = following, at
+        token[at], token[gone], rank_at[gone] = rank, -1, -1
+        changed = np.concatenate([at, leading[leading < size]])
+        new = pairs.rank(token[changed], token[after[changed]])
+        rank_at[changed] = new
+        queue.push_all(new, changed)
+    left = token[:size] >= 0
+    ids = token[:size][left].astype(np.int32).tobytes()
+    stops = [0, *(4 * np.cumsum(np.bincount(word[left], minlength=len(words)))).tolist()]
+    return [ids[a:b] for a, b in zip(stops, stops[1:])]
 
 
 class Vocabulary:
-    """A rank file's tokens, with the pieces a worker has met."""
+    """A rank file's tokens, with the words a worker has met."""
 
     def __init__(self, rank_file: bytes):
         self.rank_file = rank_file
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pieces = Pieces(self.ranks)
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.pairs = Pairs(self.ranks)
+        self.known: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN).findall
 
     def __reduce__(self):
         return Vocabulary, (self.rank_file,)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))), np.int32)
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of new pieces; words are remembered, long pieces only returned."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+        new = [(p, p.encode()) for p in pieces if p not in self.known]
+        whole_tokens = {p: np.int32(self.ranks[b]).tobytes() for p, b in new if b in self.ranks}
+        words = [(p, b) for p, b in new if b not in self.ranks and len(b) <= WORD_BYTES]
+        self.known |= whole_tokens
+        if words:
+            self.known.update(zip([p for p, _ in words], merge_words([b for _, b in words], self.single, self.pairs)))
+        return {p: np.array(merge(b, self.ranks), np.int32).tobytes() for p, b in new if p not in self.known}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        found, start = [], 0
+        while start < len(texts):
+            stop, chars = start, 0
+            while stop < len(texts) and chars < SLICE_CHARS:
+                chars += len(texts[stop])
+                stop += 1
+            split = list(map(self.split, texts[start:stop]))
+            long = self._learn(set().union(*split))
+            ids = self.known | long if long else self.known
+            found += [np.frombuffer(b"".join(map(ids.__getitem__, pieces)), np.int32) for pieces in split]
+            start = stop
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -157,7 +242,7 @@ def coder(spark: SparkSession, rank_file: str | None = None):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         v = vocabulary.value
-        ids = [v.encode(t.as_py() or "") for t in texts]
+        ids = v.encode([t or "" for t in texts.to_pylist()])
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
 
