@@ -9,9 +9,13 @@ bucket: of pairs just at SIMILARITY about 99.8% do, and few of those below.
 
 A pair is linked when an alignment within a band keeps the share SIMILARITY of
 all shingles.  Linked texts form classes.  In a bucket all texts first meet one
-hub.  While a bucket holds several classes, more and more of its texts become
-hubs, those of the first hub's class before others, and meet all texts of other
-classes.  So at the end any two texts of a bucket were compared or share a class.
+hub.  A bucket that then holds several classes may owe that to a passage that
+many unlike texts share.  So its texts are dealt anew, by their rarest shingles:
+two texts at SIMILARITY must share one of the rarest fifth of each, in any fixed
+order of all shingles, and a common passage is not among those.  There, more and
+more texts become hubs, those with most links first, and meet all texts of other
+classes, until any two texts that share a rare shingle were compared or are in
+one class.
 
 Defined cases: texts with equal words are one text from the start, null and
 blank ones included, however many copies there are; a text of fewer than five
@@ -40,6 +44,7 @@ PICKED = 3
 TOGETHER = 3  # each unit makes a bucket with as many of the units after it
 BROADCAST_ROWS = 1_000_000
 MORE_HUBS = 4  # a bucket's hubs grow by this factor from round to round
+FREQUENT = 500_000  # shingles whose frequency is told to every task at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = np.arange(1, UNITS + 1, dtype=np.uint64) * MIX
 
@@ -130,6 +135,41 @@ def similarity_of(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([similarity(x.as_py().encode(), y.as_py().encode()) for x, y in zip(a, b)], pa.float64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def shingles_of(hashes: pa.Array) -> pa.Array:
+    """All labelled shingles of texts given as word hashes."""
+    ends, flat = hashes.offsets.to_numpy(), hashes.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    found = [labelled(shingles(flat[i:j])) if j > i else flat[:0] for i, j in zip(ends[:-1], ends[1:])]
+    stops = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([flat[:0], *found]).view(np.int64)))
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """(bucket, node, size): the rarest shingles of each text, one of which any text at SIMILARITY to it shares."""
+    grams = shingles_of(F.transform(words("text"), lambda w: F.xxhash64(w)))
+    rows = keep(texts.select("node", grams.alias("grams")))
+    total = rows.agg(F.sum(F.size("grams"))).first()[0] or 0
+    # all shingles together occur `total` times, so at most FREQUENT of them occur this often
+    counts = rows.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    often = counts.filter(F.col("n") > total // FREQUENT + 1).orderBy("gram").toArrow()
+    known = [np.append(often.column(c).to_numpy(), 0) for c in ("gram", "n")]
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def rarest(lists: pa.Array) -> pa.Array:
+        frequent, times = shared.value
+        found = []
+        for own in lists:
+            own = own.values.to_numpy()
+            at = np.searchsorted(frequent[:-1], own)
+            order = np.lexsort((own, np.where(frequent[at] == own, times[at], 0)))
+            # a similar text shares at least SIMILARITY of these, so it cannot miss more than the rest
+            found.append(own[order[: len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-9)) + 1]])
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return rows.filter(F.size("grams") > 0).select(F.explode(rarest("grams")).alias("bucket"), "node", F.size("grams").alias("size"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, class) for the nodes of (a, b) links; a class is its smallest node.
 
@@ -176,26 +216,34 @@ def classes_of_texts(texts: DataFrame) -> DataFrame:
     several = F.min("class") != F.max("class")
     placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
     mixed = placed.groupBy("bucket").agg(several.alias("several")).filter("several").select("bucket")
-    first = hubs.join(found, F.col("hub") == F.col("node"), "left").select("bucket", "hub", F.coalesce("class", "hub").alias("hub_class"))
-    order = Window.partitionBy("bucket").orderBy(F.col("node") != F.col("hub"), F.col("class") != F.col("hub_class"), "node")
-    ranked = placed.join(mixed, "bucket", "left_semi").join(first, "bucket").withColumn("rank", F.row_number().over(order) - 1)
-    ranked = keep(ranked.select("bucket", "node", "rank"))
-    low, high = 1, MORE_HUBS  # ranks of the next hubs; those below have met all texts of their buckets
+    unsettled = keep(placed.join(mixed, "bucket", "left_semi").select("node").distinct())
+    if unsettled.isEmpty():
+        return found
+    dealt = keep(rare_shingles(bodies.join(unsettled, "node", "left_semi")))
+    shared = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("bucket")
+    linked = done.filter("linked")
+    links = linked.select(F.col("a").alias("node")).union(linked.select("b")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("links"), "node")
+    ranked = dealt.join(shared, "bucket").join(links, "node", "left").withColumn("rank", F.row_number().over(order) - 1)
+    ranked = keep(ranked.select("bucket", "node", "size", "rank"))
+    low, high = 0, 1  # ranks of the next hubs; those below have met all texts of their buckets
     while True:
-        placed = ranked.join(found, "node", "left").select("bucket", "node", "rank", F.coalesce("class", "node").alias("class"))
+        placed = ranked.join(found, "node", "left").select("bucket", "node", "size", "rank", F.coalesce("class", "node").alias("class"))
         mixed = placed.groupBy("bucket").agg(several.alias("several"), F.max("rank").alias("last"))
         mixed = mixed.filter(F.col("several") & (F.col("last") > low)).select("bucket")
         placed = keep(placed.join(mixed, "bucket", "left_semi"))
         if placed.isEmpty():
             return found
         hubs = placed.filter(F.col("rank").between(low, high - 1))
-        hubs = hubs.select("bucket", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("class").alias("hub_class"))
+        hubs = hubs.select("bucket", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("class").alias("hub_class"), F.col("size").alias("hub_size"))
         apart = (placed["bucket"] == hubs["bucket"]) & (F.col("rank") > F.col("hub_rank")) & (F.col("class") != F.col("hub_class"))
+        # a text that lacks a fifth of the other's shingles cannot be similar
+        apart = apart & (F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size"))
         new = compared(placed.join(hubs, apart).select("node", "hub"))
         done = done.union(new)
         if not new.filter("linked").isEmpty():
             found = components(done.filter("linked"))
-        ranked = placed.select("bucket", "node", "rank")
+        ranked = placed.select("bucket", "node", "size", "rank")
         low, high = high, high * MORE_HUBS
 
 

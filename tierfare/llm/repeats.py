@@ -34,14 +34,16 @@ CELL_BITS = 29  # cells in each row of the sketch, as a power of two
 SLICE_BITS = 23  # cells that are merged together
 ROWS = 2
 CHUNK = 1_500_000  # windows held at once
+SLICE_WORDS = 300_000  # words whose windows are formed at once; a longer text is one slice
 BROADCAST_ROWS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def windows(hashes: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and first word of every window in a column of word hashes."""
-    flat = hashes.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    flat = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     ends = hashes.offsets.to_numpy()
+    ends = ends - ends[0]
     counts = np.maximum(np.diff(ends) - width + 1, 0)
     row = np.repeat(np.arange(len(counts)), counts)
     start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -59,13 +61,25 @@ def row_id(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), whole(text))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Windows of many batches, gathered up to CHUNK: (hash, key, row, start)."""
-    held, size = [], 0
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about SLICE_WORDS words."""
     for batch in batches:
+        ends = batch.column("hashes").offsets.to_numpy()
+        cuts = np.unique(np.searchsorted(ends, np.arange(ends[0], ends[-1], SLICE_WORDS)))
+        for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def chunks(batches: Iterator[pa.RecordBatch], width: int, places: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows of many batches, gathered up to CHUNK: (hash, key, row, start), or the hashes alone without `places`."""
+    held, size = [], 0
+    for batch in slices_of(batches):
         found, row, start = windows(batch.column("hashes"), width)
-        keys, ids = (np.array(batch.column(c).to_numpy(zero_copy_only=False)) for c in ("key", "row"))
-        held.append((found, keys[row], ids[row], start))
+        if places:
+            keys, ids = (np.array(batch.column(c).to_numpy(zero_copy_only=False)) for c in ("key", "row"))
+            held.append((found, keys[row], ids[row], start.astype(np.int32)))
+        else:
+            held.append((found,))
         size += len(found)
         if size >= CHUNK:
             yield tuple(map(np.concatenate, zip(*held)))
@@ -103,7 +117,7 @@ def sketch(rows: DataFrame, width: int) -> list[tuple[bytes, int]]:
     slices = len(edges) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, *_ in chunks(batches, width):
+        for (found,) in chunks(batches, width, places=False):
             for row in range(ROWS):
                 own = np.sort(cells(found, row))
                 twice = own[1:] == own[:-1]
@@ -129,7 +143,7 @@ def sketch(rows: DataFrame, width: int) -> list[tuple[bytes, int]]:
             full = np.flatnonzero(np.unpackbits(again))
             yield pa.RecordBatch.from_pydict({"slice": [at], "again": [_packed(full)], "n": [len(full)]})
 
-    parts = rows.mapInArrow(count, "slice bigint, seen binary, n_seen bigint, again binary, n_again bigint").repartition("slice")
+    parts = rows.select("hashes").mapInArrow(count, "slice bigint, seen binary, n_seen bigint, again binary, n_again bigint").repartition("slice")
     merged = [(b"", 0)] * (ROWS * slices)
     for part in parts.mapInArrow(merge, "slice bigint, again binary, n bigint").toLocalIterator():
         merged[part["slice"]] = bytes(part["again"]), part["n"]
@@ -153,7 +167,10 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     repeated = docs.sparkSession.sparkContext.broadcast(sketch(rows, width))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.concatenate([_bitmap(*part) for part in repeated.value]).reshape(ROWS, -1)
+        table = np.empty((len(repeated.value), (1 << SLICE_BITS) // 8), np.uint8)
+        for i, part in enumerate(repeated.value):
+            table[i] = _bitmap(*part)
+        table = table.reshape(ROWS, -1)
         for found, keys, ids, start in chunks(batches, width):
             maybe = estimated_repeated(found, table)
             found, keys, ids, start = found[maybe], keys[maybe], ids[maybe], start[maybe]
