@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 import re
 
 import pytest
@@ -267,3 +268,47 @@ def test_repeats_of_rows_without_a_key_or_with_the_same(spark):
     rest = [" ".join(own[i]) for i in range(4) if with_shared[i] != whole[0]]
     assert kept == sorted([*whole, *rest, " ".join(own[4]), rows[5][1], " ".join(own[6]), "", ""])
     assert all(r.n_words - r.n_removed == len(r.kept.split()) for r in found)
+
+
+def kept_share(a, b):
+    """Share of all five-word shingles that the best alignment of two word lists keeps, by trying all of them."""
+    def grams(words):
+        seen = Counter()
+        found = []
+        for i in range(len(words) - 4):
+            gram = tuple(words[i : i + 5])
+            seen[gram] += 1
+            found.append((gram, seen[gram]))
+        return found
+
+    first, second = grams(a), grams(b)
+    row = [0] * (len(second) + 1)
+    for x in first:
+        before = row
+        row = [0]
+        for j, y in enumerate(second):
+            row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
+    return row[-1] / (len(first) + len(second) - row[-1])
+
+
+def test_near_copy_classes_equal_those_of_all_pairs(spark):
+    # made-up texts: edited copies of one text, some too far from all others, and unlike texts around a common passage
+    rng = random.Random(5)
+    base, passage = prose(11, 90), prose(12, 40)
+    texts = []
+    for i in range(36):
+        words = list(base)
+        for _ in range(i % 6):
+            at = rng.randrange(len(words))
+            words[at : at + rng.choice([0, 1, 1])] = [f"new{rng.randrange(10**6)}"]
+        texts.append(words)
+    texts += [[*prose(100 + i, 25), *passage, *prose(200 + i, 25)] for i in range(12)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if kept_share(a, texts[j]) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group and 15 < len(set(group)) < 40

@@ -13,9 +13,11 @@ hub.  A bucket that then holds several classes may owe that to a passage that
 many unlike texts share.  So its texts are dealt anew, by their rarest shingles:
 two texts at SIMILARITY must share one of the rarest fifth of each, in any fixed
 order of all shingles, and a common passage is not among those.  There, more and
-more texts become hubs, those with most links first, and meet all texts of other
-classes, until any two texts that share a rare shingle were compared or are in
-one class.
+more texts become hubs, those with most links first, and meet the texts of other
+classes, until any two texts that share a rare shingle are in one class, were
+compared, or cannot be similar: of two texts with m and n shingles, as many must
+be common as SIMILARITY asks for, so a text with many shingles of its own before
+the shared one in that order is spared the comparison.
 
 Defined cases: texts with equal words are one text from the start, null and
 blank ones included, however many copies there are; a text of fewer than five
@@ -29,7 +31,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -145,7 +147,10 @@ def shingles_of(hashes: pa.Array) -> pa.Array:
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """(bucket, node, size): the rarest shingles of each text, one of which any text at SIMILARITY to it shares."""
+    """(bucket, node, size, place): the rarest shingles of each text, one of which any text at SIMILARITY to it shares.
+
+    `place` counts the text's shingles that are rarer than this one.
+    """
     grams = shingles_of(F.transform(words("text"), lambda w: F.xxhash64(w)))
     rows = keep(texts.select("node", grams.alias("grams")))
     total = rows.agg(F.sum(F.size("grams"))).first()[0] or 0
@@ -167,7 +172,14 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
             found.append(own[order[: len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-9)) + 1]])
         return pa.array(found, pa.list_(pa.int64()))
 
-    return rows.filter(F.size("grams") > 0).select(F.explode(rarest("grams")).alias("bucket"), "node", F.size("grams").alias("size"))
+    rows = rows.filter(F.size("grams") > 0).select("node", F.size("grams").alias("size"), rarest("grams").alias("rare"))
+    return rows.select("node", "size", F.posexplode("rare").alias("place", "bucket"))
+
+
+def may_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+    """Whether texts can reach SIMILARITY whose rarest common shingle stands at these places of their rare orders."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (size_a + size_b) - 1e-6
+    return F.least(size_a - place_a, size_b - place_b) >= needed
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -225,25 +237,24 @@ def classes_of_texts(texts: DataFrame) -> DataFrame:
     links = linked.select(F.col("a").alias("node")).union(linked.select("b")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last("links"), "node")
     ranked = dealt.join(shared, "bucket").join(links, "node", "left").withColumn("rank", F.row_number().over(order) - 1)
-    ranked = keep(ranked.select("bucket", "node", "size", "rank"))
+    ranked = keep(ranked.select("bucket", "node", "size", "place", "rank"))
     low, high = 0, 1  # ranks of the next hubs; those below have met all texts of their buckets
     while True:
-        placed = ranked.join(found, "node", "left").select("bucket", "node", "size", "rank", F.coalesce("class", "node").alias("class"))
+        placed = ranked.join(found, "node", "left").select("bucket", "node", "size", "place", "rank", F.coalesce("class", "node").alias("class"))
         mixed = placed.groupBy("bucket").agg(several.alias("several"), F.max("rank").alias("last"))
         mixed = mixed.filter(F.col("several") & (F.col("last") > low)).select("bucket")
         placed = keep(placed.join(mixed, "bucket", "left_semi"))
         if placed.isEmpty():
             return found
         hubs = placed.filter(F.col("rank").between(low, high - 1))
-        hubs = hubs.select("bucket", F.col("node").alias("hub"), F.col("rank").alias("hub_rank"), F.col("class").alias("hub_class"), F.col("size").alias("hub_size"))
+        hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "place", "rank", "class")])
         apart = (placed["bucket"] == hubs["bucket"]) & (F.col("rank") > F.col("hub_rank")) & (F.col("class") != F.col("hub_class"))
-        # a text that lacks a fifth of the other's shingles cannot be similar
-        apart = apart & (F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size"))
-        new = compared(placed.join(hubs, apart).select("node", "hub"))
+        apart = apart & may_be_similar(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"))
+        new = compared(placed.join(hubs, apart).select("node", F.col("hub_node").alias("hub")))
         done = done.union(new)
         if not new.filter("linked").isEmpty():
             found = components(done.filter("linked"))
-        ranked = placed.select("bucket", "node", "size", "rank")
+        ranked = placed.select("bucket", "node", "size", "place", "rank")
         low, high = high, high * MORE_HUBS
 
 
