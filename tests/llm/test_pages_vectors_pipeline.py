@@ -1,5 +1,6 @@
 """Pages, vectors and the whole pipeline, over small rows made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -28,10 +29,30 @@ def test_blocks_after_an_open_head_and_closed_drawings():
     texts = lambda html: [text for text, _ in main_text.blocks(html)]
     assert texts("<head><meta charset=x><title>T</title><style>p{}</style><body><p>One<p>Two") == ["One", "Two"]
     assert texts("<head><title>T</title><p>One") == texts("<head><title>T</title>One") == ["One"]
-    assert texts('<div><svg/><p>One</p><math a="b=c" /><p>Two</p></div>') == ["One", "Two"]
+    assert texts('<div><svg/><p>One</p><svg a="b=c" /><p>Two</p></div>') == ["One", "Two"]
     assert texts("<div><svg><text>no</text></svg><p>One</p></div>") == ["One"]
 
 
+def test_only_hidden_elements_are_hidden():
+    texts = lambda html: [text for text, _ in main_text.blocks(html)]
+    assert texts('<p title="The hidden cost of it">One</p><article class="post hidden sm:block"><p>Two</p></article>') == ["One", "Two"]
+    assert texts("<p hidden>no</p><p hidden=''>no</p><p class=a HIDDEN>no</p><p style='color:red; display: none'>no</p><p>One</p>") == ["One"]
+    assert texts("<p>Take <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> here.</p>") == ["Take x=2 here."]
+
+
+def test_best_labelling_equals_trying_all():
+    field = main_text.Field(np.random.default_rng(1).normal(size=len(main_text.FEATURES)), np.array([[0.7, -0.4], [-0.9, 0.5]]))
+    rng = random.Random(2)
+    for n in range(1, 9):
+        page = [rng.getrandbits(len(main_text.FEATURES)) for _ in range(n)]
+        speaks = [sum(w for i, w in enumerate(field.weights) if f >> i & 1) for f in page]
+
+        def worth(labels):
+            return sum(s for s, label in zip(speaks, labels) if label) + sum(field.moves[a, b] for a, b in zip(labels, labels[1:]))
+
+        assert tuple(field.labels(page)) == max(itertools.product((0, 1), repeat=n), key=worth)
+
+
 def test_labelling_of_held_out_pages():
     field = main_text.train(main_text.labelled_pages())
     pages = main_text.labelled_pages(100, seed=99)
@@ -80,3 +101,10 @@ def test_pipeline_on_odd_rows(spark, scratch_dir):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(30), 42]
     done = corpus_pipeline.run(spark, scratch_dir)
     assert "token_ids" in done.columns and 30 <= done.count() <= 62
+
+
+def test_vectors_of_another_length_remove_only_themselves(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(1, 41)]
+    df = spark.createDataFrame([(0, [5.0, 5.0]), *rows], "vec_id long, v array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 20 == 0, "vec_id", "v", 45).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(q, i) for q in (20, 40) for i in range(1, 40)]

@@ -32,17 +32,19 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)",
     re.DOTALL,
 )
-RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "noembed", "xmp"}
-HIDDEN_TAGS = {"head", "template", "svg", "select", "object", "canvas", "audio", "video", "math"}
+RAW = {"annotation", "annotation-xml", "script", "style", "textarea", "title", "iframe", "noscript", "noembed", "xmp"}
+HIDDEN_TAGS = {"head", "template", "svg", "select", "object", "canvas", "audio", "video"}
 # What may stand in the head; anything else begins the body, also where </head> is left out.
 IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
-FOREIGN = {"svg", "math"}  # the elements that "/>" closes
+FOREIGN = {"svg"}  # the block element that "/>" closes
 UNQUOTED = re.compile(r"=\s*[^\s\"']+$")  # a last "/" belongs to such a value
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
     "time tt u var wbr img nobr".split()
 )
+# Formulas are read as the text that they show; their source in other notations is not shown.
+INLINE |= set("math annotation annotation-xml semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msup msub msubsup mover munder munderover mtable mtr mtd mstyle mpadded".split())
 CLOSED_BY_SAME = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 # Tags that count as an ancestor, and what words in class and id attributes speak of.
 ANCESTORS = "article main section nav header footer aside form ul ol li table figure figcaption blockquote pre button p h1 h2 h3 h4 dl address".split()
@@ -59,7 +61,8 @@ HINTS = {
 }
 HINT = {name: re.compile(rf"(?:^|[^a-z])(?:{words})(?:$|[^a-z])") for name, words in HINTS.items()}
 NAMED = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-UNSEEN = re.compile(r"display\s*:\s*none|(?:^|\s)hidden(?:[\s=]|$)", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+NO_DISPLAY = re.compile(r"(?:^|[;\s\"'])display\s*:\s*none", re.IGNORECASE)
 SIZES = (2, 5, 12, 30)  # words, as steps
 FEATURES = [*ANCESTORS, *HINTS, *(f"over {n} words" for n in SIZES), "some links", "mostly links", "ends a sentence", "copyright sign", "always"]
 BIT = {name: 1 << i for i, name in enumerate(FEATURES)}
@@ -68,9 +71,15 @@ SEED = 7
 PAGES = 400
 
 
+def _unseen(attributes: str) -> bool:
+    """Whether an element is hidden by its own `hidden` attribute or style, whatever its other attributes speak of."""
+    named = ((name.lower(), value) for name, value in ATTRIBUTE.findall(attributes))
+    return any(name == "hidden" or name == "style" and bool(NO_DISPLAY.search(value)) for name, value in named)
+
+
 @cache
 def _attribute_features(attributes: str) -> int:
-    found = HIDDEN if UNSEEN.search(attributes) else 0
+    found = HIDDEN if _unseen(attributes) else 0
     named = " ".join(NAMED.findall(attributes)).lower()
     named = re.sub(r"[_-]", " ", named)
     return found | sum(BIT[name] for name, hint in HINT.items() if hint.search(named)) if named else found
@@ -120,12 +129,12 @@ def blocks(html: str) -> list[tuple[str, int]]:
             stack.pop()
         if tag == "br":
             pieces.append(" ")
-        elif tag in INLINE:
-            if tag == "a":
-                in_link = 0 if closing else 1
         elif tag in RAW and not closing:
             end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
+        elif tag in INLINE:
+            if tag == "a":
+                in_link = 0 if closing else 1
         elif tag in VOID or tag in FOREIGN and attributes.endswith("/") and not UNQUOTED.search(attributes):
             end_block()
         elif closing:

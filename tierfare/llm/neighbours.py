@@ -5,15 +5,16 @@ long as the longest, so that the largest inner product is the nearest row and
 k-means cells fit the search.  A query walks the tree best bin first: the
 nearest open branch is taken from a priority queue until enough leaves are
 visited.  How many are enough is measured: the visits widen until queries drawn
-from the sample find the wanted share of their true neighbours.
+from the sample find the wanted share of their true neighbours.  Beyond that a
+query goes on until its leaves hold as many other rows as it asks for.
 
 Every row is indexed under its leaf, in blocks of bounded size, so a leaf full
 of copies is searched by many tasks.  Candidates are scored in double precision
 on the original vectors, in the order of their components.
 
 Defined cases: vectors that are null, zero or hold null or non-finite
-components take no part, nor do those of another length than the first sampled
-one's or rows without a key; rows that repeat are rows of their own, but a
+components take no part, nor do rows without a key or of another length than most vectors
+have (of lengths equally frequent, the greatest counts); rows that repeat are rows of their own, but a
 query never meets rows of its own key; a query with fewer candidates
 than asked for gets all of them.
 """
@@ -100,16 +101,18 @@ class Tree:
         down(self.root, np.arange(len(rows)))
         return found
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first `leaves` leaves of the best-bin-first walk."""
+    def visit(self, query: np.ndarray, leaves: int, others: np.ndarray | None = None, k: int = 0) -> list[int]:
+        """The first `leaves` leaves of the best-bin-first walk, and more until they hold k of the `others` in each leaf."""
         point = np.append(query / (np.linalg.norm(query) or 1), 0.0)
         found: list[int] = []
         queue = [(0.0, 0, self.root)]
         pushed = 0
-        while queue and len(found) < leaves:
+        held = 0
+        while queue and (len(found) < leaves or held < k):
             _, _, node = heapq.heappop(queue)
             if node.leaf >= 0:
                 found.append(node.leaf)
+                held += others[node.leaf] if others is not None else 0
                 continue
             centres = np.stack([c.centre for c in node.children])
             for distance, child in zip(((centres - point) ** 2).sum(1), node.children):
@@ -158,12 +161,13 @@ def nearest(vectors: DataFrame, queries: Column, key: str, vector: str, k: int,
     data = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
     data = data.filter(F.col("id").isNotNull() & usable(F.col("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x, F.sqrt)
-    sample = [r["vector"] for r in data.orderBy(F.xxhash64("id", "vector")).limit(SAMPLE_ROWS).select("vector").collect()]
-    if not sample:
+    sizes = data.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    if sizes is None:
         kind = vectors.schema[key].dataType.simpleString()
         return spark.createDataFrame([], f"query_id {kind}, rank int, {key} {kind}, score double")
-    data = data.filter(F.size("vector") == len(sample[0]))
-    rows = np.array([v for v in sample if len(v) == len(sample[0])])
+    data = data.filter(F.size("vector") == sizes["size"])
+    sample = [r["vector"] for r in data.orderBy(F.xxhash64("id", "vector")).limit(SAMPLE_ROWS).select("vector").collect()]
+    rows = np.array(sample)
     tree = Tree(rows, data.agg(F.max(length)).first()[0])
     visits = calibrated_visits(tree, rows, k, recall)
     shared = spark.sparkContext.broadcast(tree)
@@ -172,10 +176,6 @@ def nearest(vectors: DataFrame, queries: Column, key: str, vector: str, k: int,
     def leaf_of(v: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaf_of(_matrix(v)) if len(v) else [], pa.int32())
 
-    @F.arrow_udf("array<int>")
-    def leaves_for(v: pa.Array) -> pa.Array:
-        return pa.array([shared.value.visit(q, visits) for q in _matrix(v)], pa.list_(pa.int32()))
-
     @F.arrow_udf("array<struct<query_id:bigint,id:bigint,score:double>>")
     def best(query_ids: pa.Array, query_vectors: pa.Array, ids: pa.Array, candidates: pa.Array) -> pa.Array:
         found = []
@@ -193,6 +193,15 @@ def nearest(vectors: DataFrame, queries: Column, key: str, vector: str, k: int,
         return pa.array(found, pa.list_(pa.struct([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])))
 
     indexed = data.withColumn("leaf", leaf_of("vector")).select("id", "vector", "asks", "leaf").checkpoint()
+    # a query finds at least the rows of a leaf with other keys than its own
+    others = np.zeros(tree.leaves, int)
+    for leaf, keys in indexed.groupBy("leaf").agg(F.count_distinct("id")).collect():
+        others[leaf] = keys - 1
+
+    @F.arrow_udf("array<int>")
+    def leaves_for(v: pa.Array) -> pa.Array:
+        return pa.array([shared.value.visit(q, visits, others, k) for q in _matrix(v)], pa.list_(pa.int32()))
+
     # a leaf is dealt to as many blocks as it has rows for
     blocks = indexed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     blocks = checked_broadcast(blocks, BROADCAST_ROWS)
