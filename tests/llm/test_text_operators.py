@@ -140,6 +140,19 @@ def test_terms_that_disclose_an_entity_are_replaced(spark):
     assert clean[10] == "we call at noon" and len(clean) == len(texts)
 
 
+def test_disclosing_terms_are_marked_wherever_they_stand(spark, saved):
+    # made-up owners and addresses; "Quillfeather" also stands far from its address and in a text without it
+    far = " ".join(["we call at noon"] * 30)
+    texts = [f"Write to Quillfeather at q@made.example today. {far} QUILLFEATHER, too" + " again" * i for i in range(4)]
+    texts += [f"{far} ask Quillfeather", "Brimstonely at b@made.example"] + [f"{far} write to help@made.example today {i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.spans.split(",") for r in personal_data.personal_data(spark, saved(docs)).collect()}
+    marked = {i: {texts[i][int(a) : int(b)].lower() for kind, a, b in (s.split(":") for s in spans if s) if kind in ("remove", "generalise")} for i, spans in found.items()}
+    assert marked[0] == marked[3] == marked[4] == {"quillfeather"} and len([s for s in found[0] if s[0] in "rg"]) == 2
+    assert marked[5] == {"brimstonely"} and all(not marked[i] for i in range(6, 46))
+    assert "uill" not in personal_data.sanitise(docs).filter("doc_id = 4").first().text
+
+
 def test_languages_of_held_out_texts(spark, odd):
     rng = random.Random(5)
     kinds = {"aa": "ka lo mi su ne".split(), "bb": "thr ing est ow ea".split()}

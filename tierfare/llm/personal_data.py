@@ -1,19 +1,24 @@
 """Find and sanitise personal data by what terms disclose.
 
 Addresses, card and phone numbers are protected entities, found by pattern.
-Removing them is not enough where the words around them still tell whom they
-belong to, so the corpus is asked how much: for a term t near an entity e the
-pointwise mutual information log2(N * n(e,t) / (n(e) * n(t))), as a share of
-the entity's own information log2(N / n(e)), is 0 for a term that says nothing
-of e and 1 for one that occurs only with it.  Terms above GENERALISE are
-replaced by their kind of word, terms above REMOVE are dropped.  n counts
-documents; the evidence is the terms within REACH characters of an entity.
+Removing them is not enough where other words still tell whom they belong to, so
+the corpus is asked how much.  For a term t that stands near an entity e, n(e,t)
+documents show both together and n(t) hold t at all; n(e,t) / (n(t) + 1) estimates
+how often someone who knows t would guess e rightly.  The added document keeps a
+term seen only once from counting as certain.  A term discloses e if that guess
+is right every second time (GUESSED) and tells most of e's own information
+log2(N / n(e)), so words beside an address that stands everywhere are harmless.
+It must also stand beside e in a fair share of e's documents (COMPANY): what does
+so only now and then is there by chance.
+Such terms are replaced by their kind of word, and dropped where the guess is
+better still (CERTAIN), wherever in the corpus they stand.
 
 Everything is built from DataFrame functions.  The work is linear in the text
-and in the entities found: terms are only paired with the entities beside them.
+and in the entities found: terms are only paired with the entities within REACH
+characters of them.
 
 Defined cases: null texts count as empty and have no spans; overlapping spans
-are sanitised as one; rows repeated in full count once as evidence and get the
+are sanitised as one; repeated rows count as documents of their own and get the
 same spans; in a corpus without entities the texts stay as they are.
 """
 
@@ -36,9 +41,10 @@ PATTERNS = {
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]+"
 REACH = 80
-SUPPORT = 3
-GENERALISE = 0.6
-REMOVE = 0.9
+GUESSED = 0.5
+COMPANY = 0.5
+CERTAIN = 0.7
+TOLD = 0.6  # share of the entity's own information
 BROADCAST_ROWS = 200_000
 
 
@@ -109,25 +115,44 @@ def _near(text: str, entities: str) -> Column:
     return F.flatten(F.transform(entities, around))
 
 
+def _terms_of(text: str) -> Column:
+    """The distinct terms of a text."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """(entity, term, kind) for terms that tell too much of an entity beside them.
+    """(term, kind) for terms that tell too much of an entity beside them.
 
-    `found` has (_doc, entities, near), `texts` the column `text` of the whole corpus.
+    `found` has (entities, near), `texts` the column `text` of the whole corpus.
     """
     total = found.count()
-    pairs = found.select("_doc", F.explode("near").alias("n")).select("_doc", "n.entity", "n.term").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= SUPPORT)
-    together = together.checkpoint()
-    holders = found.select("_doc", F.explode("entities.entity").alias("entity")).distinct()
+    pairs = F.array_distinct(F.transform("near", lambda n: F.struct(n["entity"].alias("entity"), n["term"].alias("term"))))
+    together = found.select(F.explode(pairs).alias("n")).groupBy("n.entity", "n.term").agg(F.count(F.lit(1)).alias("n_both"))
+    holders = found.select(F.explode(F.array_distinct("entities.entity")).alias("entity"))
     holders = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    wanted = checked_broadcast(together.select("term").distinct(), BROADCAST_ROWS)
-    terms = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    known = texts.select(F.explode(terms).alias("term")).join(wanted, "term", "left_semi")
-    known = known.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    told = F.log2(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log2(total / F.col("n_entity"))
-    scored = together.join(holders, "entity").join(known, "term").filter(F.col("n_entity") < total).withColumn("told", told)
-    kind = F.when(F.col("told") >= REMOVE, "remove").otherwise("generalise")
-    return scored.filter(F.col("told") >= GENERALISE).select("entity", "term", kind.alias("kind"))
+    known = texts.select(F.explode(_terms_of("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    guess = F.col("n_both") / (F.col("n_term") + 1)
+    scored = together.join(holders, "entity").join(known, "term").withColumn("guess", guess).filter(F.col("guess") >= GUESSED)
+    own = F.log2(total / F.col("n_entity"))
+    scored = scored.filter(F.col("n_both") >= COMPANY * F.col("n_entity"))
+    scored = scored.filter((own > 0) & (F.log2(F.col("guess")) + own >= TOLD * own))
+    kind = F.when(F.max("guess") >= CERTAIN, "remove").otherwise("generalise")
+    return scored.groupBy("term").agg(kind.alias("kind"))
+
+
+def _places_of_terms(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """(_doc, terms): where the disclosing terms stand in the texts that hold any."""
+    held = texts.select("_doc", F.explode(_terms_of("text")).alias("term"))
+    held = held.join(checked_broadcast(telling, BROADCAST_ROWS), "term")
+    held = held.groupBy("_doc").agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("kinds"))
+    rows = texts.join(checked_broadcast(held, BROADCAST_ROWS), "_doc")
+    # terms are letters and digits, so they can stand in a pattern as they are
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    rows = rows.withColumn("pattern", pattern)
+    placed = spans(F.col("text"), F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), F.col("pattern"))
+    named = F.transform(placed, lambda s: F.struct(F.col("kinds")[F.lower(s["value"])].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    terms = F.array_sort(F.filter(named, lambda s: s["kind"].isNotNull()))
+    return rows.select("_doc", terms.alias("terms")).groupBy("_doc").agg(F.first("terms").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,12 +168,10 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     near = F.when(F.size("entities") > 0, _near("text", "entities")).otherwise(nothing)
     # the texts are scanned once; what was found is small and read several times
     found = scanned.select(key, "_doc", "entities", near.alias("near")).checkpoint()
-    telling = checked_broadcast(disclosing_terms(found, rows), BROADCAST_ROWS)
-    added = found.select("_doc", F.explode("near").alias("n")).select("_doc", "n.*").join(telling, ["entity", "term"])
-    added = added.groupBy("_doc", "start", "end").agg(F.max("kind").alias("kind"))
-    added = added.groupBy("_doc").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
+    added = _places_of_terms(rows.select("_doc", "text"), disclosing_terms(found, rows).checkpoint())
+    free = lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"]))
     empty = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return found.drop("near").join(added, "_doc", "left").withColumn("terms", F.coalesce("terms", empty))
+    return found.drop("near").join(added, "_doc", "left").withColumn("terms", F.coalesce(F.filter("terms", free), empty))
 
 
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

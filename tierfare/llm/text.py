@@ -27,7 +27,7 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(whole(text), F.lit(WORD)).cast("long")
 
 
-def spans(text: Column, values: Column, pattern: str) -> Column:
+def spans(text: Column, values: Column, pattern: Column | str) -> Column:
     """Place of every match of `pattern`, whose matched strings are `values`.
 
     Returns array<struct<start, end, value>> in code points, end exclusive.
