@@ -1,8 +1,9 @@
 """From raw documents to token ids: the stages of a training corpus.
 
 Each stage works on all rows that the one before kept, and its result is
-written before the next one reads it, so a stopped run can go on from the last
-finished stage.  All stages but the last keep the columns of `documents`.
+written before the next one reads it, so a lost executor never costs more than
+the work of one stage.  Every run starts anew in a folder of its own.  All stages
+but the last keep the columns of `documents`.
 
     from corpus_pipeline import run
     tokens = run(spark, "/data/corpus")
