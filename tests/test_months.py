@@ -7,10 +7,11 @@ import pytest
 
 from tierfare.config import DEFAULT_TERMS
 from tierfare.operators.current_state import STATE_COLUMNS
-from tierfare.plans import months
-from tierfare.plans.corrections import correction_credit_notes
+from tierfare.plans import closing, months
+from tierfare.plans.accrual import accrued_charges
+from tierfare.plans.corrections import correction_credit_notes, latest_corrections
 from tierfare.plans.monthly import BillingRun
-from tierfare.plans.rate_cards import exported_rate_card, lane_rate_changes
+from tierfare.plans.rate_cards import exported_rate_card, lane_rate_changes, price_draft_rate_card
 from tierfare.plans.reports import shipper_tier_exposure
 from tierfare.sinks.published import publish_month, published_months, replace_table
 from tierfare.sources.tables import BillingInputs
@@ -167,6 +168,67 @@ def test_rate_card_under_a_title(spark):
         exported_rate_card(spark.createDataFrame([(2, ",".join(["x", "y", *names[2:]]))], "line_number bigint, line string"))
 
 
+def test_each_file_adds_lines_and_changes_earlier_ones(spark):
+    rows = [
+        parcel("A", "2.0", 1),
+        parcel("B", "2.4", 1),  # above the last full kilogram of its file, so not rounded yet
+        parcel("C", "5.0", 2, file="b.csv"),  # lifts East to tier 1 and rounds B up to 3 kg
+        parcel(None, "1.0", 3, city="Elsewhere", file="c.csv"),
+    ]
+    assert rows_of(accrued_charges(run(spark, rows, CARD))) == [
+        ("a.csv", "East", 4400, 4400, 0),
+        ("b.csv", "East", 9000, 4500, 100),
+        ("c.csv", "East", 9000, 0, 0),
+    ]
+    assert rows_of(accrued_charges(run(spark, [], CARD))) == []
+
+
+def test_draft_rate_card(spark, new):
+    draft = [lane("", "", "", [""] * 6, origin="", intra=""), lane("D1", "Beta", "East", ("1,000", "800", *RATE_TEXTS[2:]))]
+    # 2 kg and 2 kg returned to Beta at 900 or 800; 9.9 kg to Gamma, which the draft lacks
+    assert rows_of(price_draft_rate_card(new, spark.createDataFrame(draft, LANES))) == [("East", 12960, 3600, -9360, 0, 1)]
+    assert rows_of(price_draft_rate_card(new, new.inputs.lane_rates)) == [("East", 12960, 12960, 0, 0, 0)]
+
+
+def test_late_parcels_move_to_their_month(spark):
+    before = run(spark, [parcel("A", "2", 5, month=10), parcel("E", "1", 1, month=11)], CARD, month="2026-10")
+    rows = [parcel("A", "2", 5, month=10), parcel("L", "1", 31, month=10), parcel(None, "3", 31, month=10), parcel("N", "1", 2)]
+    # A stands in October already; L and the parcel without an id move there, and E moves to November
+    assert rows_of(months.bill_by_creation_month(before, run(spark, rows, CARD))) == [
+        ("2026-10", "East", 2, 2, ["Existing Rate"], ["Existing Rate"], 3000, 6000),
+        ("2026-11", "East", 3, 2, ["Tier 1 Rate"], ["Existing Rate"], 6300, 2000),
+    ]
+
+
+def test_closing_keeps_each_parcel_once_in_its_corrected_state(spark):
+    text = "file_name string, tracking_id string, last_calculated_date string, order_granular_status string, billing_weight decimal(18,6), legacy_shipper_id string, from_city string, l2_name string"
+    cells = [
+        ("b.csv", "A", "2026-11-02 00:00:00", "Completed", Decimal(4), "1", "Hub", "Beta"),
+        ("b.csv", "B", "soon", "Completed", Decimal(1), "x1", "Hub", "Beta"),
+    ]
+    read = closing.ingested_lines(spark.createDataFrame(cells, text))
+    extract = spark.createDataFrame([parcel("A", "2", 1), parcel(None, "1", 1), parcel(None, "1", 1)], PARCELS)
+    lines = extract.select(*read.columns).unionByName(read)
+    saved = [
+        (1, 0, "A", "Lost", None, dt.datetime(2026, 11, 1)),  # older than A's last calculation
+        (1, 1, "B", None, Decimal("7"), dt.datetime(2026, 1, 1)),  # later than no date at all
+        (1, 2, "unknown", "Lost", None, dt.datetime(2026, 12, 1)),
+    ]
+    schema = "result_id bigint, row_index int, tracking_id string, order_granular_status string, billing_weight decimal(18,6), updated_at_ts timestamp_ntz"
+    corrections = spark.createDataFrame(saved, schema)
+    final = closing.final_lines(lines, latest_corrections(corrections))
+    found = final.select("tracking_id", "order_granular_status", "billing_weight", "legacy_shipper_id", "extract_file").collect()
+    kept = [(None, "Completed", 1, 1, "a.csv"), (None, "Completed", 1, 1, "a.csv"), ("A", "Completed", 4, 1, "b.csv"), ("B", "Completed", 7, None, "b.csv")]
+    assert sorted(map(tuple, found), key=lambda r: r[0] or "") == kept
+    again = closing.final_lines(lines.unionByName(read), latest_corrections(corrections.union(corrections)))
+    assert again.exceptAll(final).isEmpty() and final.exceptAll(again).isEmpty()
+    # two parcels count in East, so the existing rate of 1,000 holds: 1 + 1 + 4 kg, and 7 kg of no shipper
+    closed = run(spark, [], CARD)
+    closed = BillingRun(BillingInputs(final, closed.inputs.area_regions, closed.inputs.volume_tiers, closed.inputs.lane_rates))
+    due = {r.legacy_shipper_id: tuple(r)[1:] for r in closing.amounts_due(final, closed.priced).collect()}
+    assert due == {1: (3, 0, 6000), None: (1, 0, 7000)}
+
+
 def test_published_months_are_replaced_one_at_a_time(spark, old, new, scratch_dir):
     table = "months_of_the_test"
     publish_month(new.rated, scratch_dir, "2026-11", table)

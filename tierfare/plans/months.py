@@ -6,6 +6,8 @@ a run of its own, and only rated lines or their totals meet.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,3 +143,44 @@ def tier_dispute_check(run: BillingRun) -> DataFrame:
     out = out.withColumns({t: assign_tier(F.col(v), bounds, run.terms) for t, v in (("tier", "volume"), ("clean_tier", "clean_volume"))})
     changed = (F.col("tier") != F.col("clean_tier")).alias("tier_changed")
     return out.select(F.col("dest_island").alias("region"), "volume", "tier", "clean_volume", "clean_tier", changed)
+
+
+def _by_creation(old: BillingRun, new: BillingRun) -> tuple[BillingRun, BillingRun]:
+    """Both months with every parcel in the month it was created in.
+
+    Parcels of the new month's extract that were created before it move to the old
+    month, unless they stand there already.  They are few: only their ids are looked up.
+    """
+    start = F.lit(new.terms.month_bounds[0]).cast("timestamp_ntz")
+    before, after = F.col("create_time") < start, F.col("create_time") >= start
+    late = new.inputs.parcels.filter(before)
+    late_ids = checked_broadcast(late.select("tracking_id").filter(F.col("tracking_id").isNotNull()).distinct(), new.terms.broadcast_row_limit)
+    known = old.inputs.parcels.select("tracking_id").join(late_ids, "tracking_id", "left_semi").distinct()
+    moved = late.join(known, "tracking_id", "left_anti")
+    return (
+        BillingRun(replace(old.inputs, parcels=old.inputs.parcels.filter(before).unionByName(moved))),
+        BillingRun(replace(new.inputs, parcels=new.inputs.parcels.filter(after).unionByName(old.inputs.parcels.filter(after)))),
+    )
+
+
+def bill_by_creation_month(old: BillingRun, new: BillingRun) -> DataFrame:
+    """Per month and region: volume, tiers and charges as delivered, and with every parcel in its month of creation.
+
+    A region that only one of the two versions has counts as empty in the other.
+    """
+
+    def regions(run: BillingRun, prefix: str) -> DataFrame:
+        report = run.tier_report_full.groupBy("region").agg(
+            F.max("volume").alias(f"{prefix}volume"), F.array_sort(F.collect_set("tier")).alias(f"{prefix}tiers")
+        )
+        amounts = run.priced.groupBy("lane_region").agg(F.sum(billed_amount()).cast(CHARGE_TYPE).alias(f"{prefix}amount"))
+        month = F.lit(run.terms.billing_month).alias("billing_month")
+        return report.join(amounts, report["region"] == amounts["lane_region"], "left").select(month, *report.columns, f"{prefix}amount")
+
+    created_old, created_new = _by_creation(old, new)
+    delivered = regions(old, "").unionByName(regions(new, ""))
+    created = regions(created_old, "created_").unionByName(regions(created_new, "created_"))
+    both = delivered.join(created, ["billing_month", "region"], "full_outer")
+    empty = {"volume": F.lit(0).cast("bigint"), "tiers": F.array().cast("array<string>"), "amount": F.lit(0).cast(CHARGE_TYPE)}
+    columns = [F.coalesce(f"{p}{c}", value).alias(f"{p}{c}") for c, value in empty.items() for p in ("", "created_")]
+    return both.select("billing_month", "region", *columns)

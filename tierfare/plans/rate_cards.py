@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfare.functions.csv_fields import sheet_cells
 from tierfare.operators.lookups import RATE_COLUMNS, RATE_TEXT_COLUMNS, typed_lanes
+from tierfare.plans.monthly import CHARGE_TYPE, BillingRun, billed_amount
 
 # Sheet names of the lane columns, and what they are called here.
 CARD_COLUMNS = {
@@ -78,3 +81,25 @@ def lane_rate_changes(old_card: DataFrame, new_card: DataFrame) -> DataFrame:
         "new_rates",
         F.when(one_each, F.get("new_rates", F.lit(0)) - F.get("old_rates", F.lit(0))).alias("rate_change"),
     )
+
+
+def price_draft_rate_card(run: BillingRun, card: DataFrame) -> DataFrame:
+    """Per volume region: what the month costs under its own rate card and under a draft of another.
+
+    Volumes and tiers are the month's own in both.  Blank rows of the draft are no lanes.
+    """
+    lanes = card.select(*CARD_COLUMNS.values()).filter(F.concat(*CARD_COLUMNS.values()) != "")
+    draft = BillingRun(replace(run.inputs, lane_rates=lanes), run.terms)
+    draft.stats = run.stats  # counted once: the rate card does not change them
+
+    def totals(priced: DataFrame, own: str, other: str) -> DataFrame:
+        sums = priced.groupBy("volume_region").agg(
+            F.sum(billed_amount()).cast(CHARGE_TYPE).alias(f"{own}amount"), F.count("reject_reason").alias(f"{own}unpriced")
+        )
+        return sums.withColumns({f"{other}amount": F.lit(0).cast(CHARGE_TYPE), f"{other}unpriced": F.lit(0).cast("bigint")})
+
+    both = totals(run.priced, "", "draft_").unionByName(totals(draft.priced, "draft_", "")).groupBy("volume_region")
+    out = both.agg(*[F.sum(c).alias(c) for c in ("amount", "draft_amount", "unpriced", "draft_unpriced")])
+    amount, draft_amount = [F.col(c).cast(CHARGE_TYPE) for c in ("amount", "draft_amount")]
+    difference = (draft_amount - amount).cast(CHARGE_TYPE).alias("difference")
+    return out.select("volume_region", amount.alias("amount"), draft_amount.alias("draft_amount"), difference, "unpriced", "draft_unpriced")

@@ -157,6 +157,26 @@ def unmapped_destinations(inputs: BillingInputs) -> DataFrame:
     )
 
 
+def suggest_missing_regions(inputs: BillingInputs) -> DataFrame:
+    """A volume region for each destination city that the region sheet lacks, by the province of its parcels.
+
+    The province is the one most of the city's lines name, and the region the one
+    with most cities of that province in the sheet; ties go to the smaller text.
+    `uncounted` is what the region's volume would gain.
+    """
+    sheet = inputs.lookup(inputs.area_regions.select(F.col("l2_name").alias("_sheet_city")).distinct())
+    lines = inputs.parcels.filter(F.col("l2_name").isNotNull()).groupBy("l2_name", "l1_name").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count("tracking_id").alias("_ids")
+    )
+    missing = lines.join(sheet, lines["l2_name"] == sheet["_sheet_city"], "left_anti")
+    named = F.when(F.col("l1_name").isNotNull(), F.struct(-F.col("_lines"), F.col("l1_name").alias("province")))
+    cities = missing.groupBy("l2_name").agg(F.min(named)["province"].alias("province"), F.sum("_ids").alias("uncounted"))
+    regions = inputs.area_regions.groupBy(F.col("l1_name").alias("_province"), "region_group").agg(F.count_distinct("l2_name").alias("_cities"))
+    regions = regions.groupBy("_province").agg(F.min(F.struct(-F.col("_cities"), F.col("region_group").alias("region")))["region"].alias("region"))
+    found = cities.join(inputs.lookup(regions), cities["province"] == regions["_province"], "left")
+    return found.select("l2_name", "province", "region", "uncounted")
+
+
 def parcel_current_state(state: DataFrame) -> DataFrame:
     """The report's columns of current-state rows."""
     return state.select(
