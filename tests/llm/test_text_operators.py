@@ -186,6 +186,34 @@ def test_automaton_accepts_exactly_the_substrings():
     assert all(map(accepts, inside)) and all(accepts(t) == (t in inside) for t in tries)
 
 
+def test_phrases_equal_a_plain_greedy_parse():
+    rng = random.Random(8)
+    samples = {k: "".join(rng.choices(letters, k=400)) for k, letters in (("aa", "abcd "), ("bb", "abxyz "), ("cc", "жзик "))}
+    parser = language.Parser(samples)
+    texts = ["".join(rng.choices("abcdxyzжq ", k=n)) for n in (1, 7, 60, 300)]
+
+    def phrases(text, sample):
+        found, phrase = 1, ""
+        for letter in re.sub(" +", " ", text).lstrip():
+            if phrase + letter in sample:
+                phrase += letter
+            else:
+                found, phrase = found + 1, letter if letter in sample else ""
+        return found
+
+    bits, _ = parser.cost(texts)
+    plain = [[phrases(t, re.sub(" +", " ", samples[k]).lstrip()) for k in parser.languages] for t in texts]
+    assert (bits / parser.bits).round(6).tolist() == plain
+
+
+def test_two_hundred_languages_stay_small():
+    rng = random.Random(9)
+    sample = lambda k: "".join(rng.choices([chr(0x4E00 + 20 * k + i) for i in range(20)] + [" "], k=300))
+    parser = language.Parser({f"l{k:03}": sample(k) for k in range(200)})
+    assert parser.letters.nbytes + parser.targets.nbytes < 200 * 20_000
+    assert parser.predict([sample(k) for k in (0, 77, 199)])[0] == ["l000", "l077", "l199"]
+
+
 def test_tokens_equal_the_plain_merge_and_decode_back(spark, odd):
     encode, decode = tokens.coder(spark)
     rows = odd.select("text", encode("text").alias("ids")).withColumn("back", decode("ids")).collect()

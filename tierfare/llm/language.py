@@ -27,8 +27,8 @@ UNKNOWN = "und"
 # Labelled sample per language: passages of at most PASSAGE characters from at most PASSAGES texts.
 PASSAGES = 40
 PASSAGE = 1_000
-LETTERS = 250  # distinct letters told apart; rarer ones count as one
-GAP, OTHER = 0, 1
+LETTERS = 5_000  # distinct letters told apart; rarer ones count as one
+GAP, OTHER, NO_LETTER = 0, 1, 0xFFFF
 BLOCK = 512
 STEP_TEXT = 4_000_000  # characters parsed at once
 
@@ -50,7 +50,7 @@ def make_alphabet(samples: list[str]) -> np.ndarray:
             counts[ch] = counts.get(ch, 0) + 1
     common = {ch: i + 2 for i, ch in enumerate(sorted(counts, key=lambda c: (-counts[c], c))[:LETTERS])}
     codes = (common.get((ch := chr(p)).lower()[:1], OTHER) if not 0xD800 <= p < 0xE000 and chr(p).isalpha() else GAP for p in range(0x110000))
-    return np.fromiter(codes, dtype=np.uint8, count=0x110000)
+    return np.fromiter(codes, dtype=np.uint16, count=0x110000)
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -82,33 +82,64 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-class Parser:
-    """The automata of all languages as one table, with the phrase breaks in it.
+def packed_moves(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The transitions in two flat arrays that interleave the states' rows, so only existing ones take room.
 
-    An entry holds the next state's row and, in its lowest bit, whether the
-    letter opened a new phrase.
+    Every state is known by its place, and its move by letter c lies at place + c
+    if that slot's letter is c; places differ, so no other state's move can match.
+    Returns the slots' letters, the places they lead to, and every state's place.
     """
+    place, used, taken = [0] * len(moves), set(), bytearray(4 * width)
+    search = [width, width]  # free slots are sought from here, for states with one move and with more
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        letters = sorted(moves[state]) or [0]
+        slot = search[len(letters) > 1]
+        while True:
+            if slot + 2 * width > len(taken):
+                taken.extend(bytes(len(taken)))
+            slot = taken.find(0, slot)
+            at = slot - letters[0]
+            if at not in used and not any(taken[at + c] for c in letters):
+                break
+            slot += 1
+        search[len(letters) > 1] = slot
+        place[state] = at
+        used.add(at)
+        for c in moves[state]:
+            taken[at + c] = 1
+    slots = max(place) + width
+    letters, targets = np.full(slots, NO_LETTER, np.uint16), np.zeros(slots, np.int32)
+    for state, by in enumerate(moves):
+        for c, to in by.items():
+            letters[place[state] + c] = c
+            targets[place[state] + c] = place[to]
+    return letters, targets, np.array(place)
+
+
+class Parser:
+    """The automata of all languages, packed one behind the other: about a megabyte each."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.alphabet = make_alphabet([samples[x] for x in self.languages])
-        self.width = int(self.alphabet.max(initial=OTHER)) + 1
-        parts, self.starts, bits, row = [], [], [], 0
-        for name in self.languages:
+        width = int(self.alphabet.max(initial=OTHER)) + 1
+        letters, targets, self.starts, bits, offset = [], [], [], [], 0
+        # where a new phrase stands after its first letter
+        self.restart = np.zeros((len(samples), width), np.int32)
+        for k, name in enumerate(self.languages):
             codes = codes_of(samples[name], self.alphabet).tolist()
             moves = suffix_automaton(codes)
-            restart = np.full(self.width, row * self.width << 1 | 1, dtype=np.int32)
+            own_letters, own_targets, place = packed_moves(moves, width)
+            letters.append(own_letters)
+            targets.append(own_targets + np.int32(offset))
+            self.starts.append(offset + place[0])
+            self.restart[k] = self.starts[-1]
             for c, to in moves[0].items():
-                restart[c] = (row + to) * self.width << 1 | 1
-            table = np.tile(restart, (len(moves), 1))
-            for state, by in enumerate(moves):
-                for c, to in by.items():
-                    table[state, c] = (row + to) * self.width << 1
-            parts.append(table)
-            self.starts.append(row * self.width)
+                self.restart[k, c] = offset + place[to]
             bits.append(np.log2(max(len(codes), 2)))
-            row += len(moves)
-        self.table = np.concatenate(parts).ravel() if parts else np.zeros(0, np.int32)
+            offset += len(own_letters)
+        self.letters = np.concatenate(letters) if letters else np.zeros(0, np.uint16)
+        self.targets = np.concatenate(targets) if targets else np.zeros(0, np.int32)
         self.bits = np.array(bits)
 
     def cost(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +147,7 @@ class Parser:
         codes = [codes_of(t, self.alphabet) for t in texts]
         letters = np.array([np.count_nonzero(c) for c in codes])
         sizes = np.array([len(c) for c in codes])
-        flat = np.concatenate([*codes, np.zeros(BLOCK, np.uint8)])
+        flat = np.concatenate([*codes, np.zeros(BLOCK, np.uint16)])
         blocks = -(-sizes // BLOCK)
         owner = np.repeat(np.arange(len(texts)), blocks)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -131,9 +162,11 @@ class Parser:
             n = active[step]
             if not n:
                 break
-            moved = self.table[state[:, :n] + flat[at[:n] + step]]
-            phrases[:, :n] += moved & 1
-            state[:, :n] = moved >> 1
+            letter = flat[at[:n] + step]
+            slot = state[:, :n] + letter
+            goes_on = self.letters[slot] == letter
+            phrases[:, :n] += ~goes_on
+            state[:, :n] = np.where(goes_on, self.targets[slot], self.restart[:, letter])
         total = np.zeros((len(texts), len(self.languages)))
         for k in range(len(self.languages)):
             total[:, k] = np.bincount(owner, phrases[k], len(texts))
