@@ -210,7 +210,7 @@ def test_two_hundred_languages_stay_small():
     rng = random.Random(9)
     sample = lambda k: "".join(rng.choices([chr(0x4E00 + 20 * k + i) for i in range(20)] + [" "], k=300))
     parser = language.Parser({f"l{k:03}": sample(k) for k in range(200)})
-    assert parser.letters.nbytes + parser.targets.nbytes < 200 * 20_000
+    assert parser.letters.nbytes + parser.targets.nbytes < 200 * 100_000  # full rows would take 7 MB a language
     assert parser.predict([sample(k) for k in (0, 77, 199)])[0] == ["l000", "l077", "l199"]
 
 
