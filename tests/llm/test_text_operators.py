@@ -3,8 +3,9 @@
 import hashlib
 import math
 import random
-from collections import Counter
 import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -238,6 +239,41 @@ def test_scores_sum_to_one_and_unseen_words_share(spark):
     assert math.isclose(sum(chances) + end, 1, rel_tol=1e-9) and chances[1] > chances[0]
 
 
+def test_scores_equal_plain_counting_and_need_every_file(spark):
+    texts = ["a b a b c", "a b d", "c a B", None, "a b e"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = perplexity.train(df)
+    words = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    counts = Counter(w for t in words for w in t)
+    pairs = Counter(p for t in words for p in zip(["<s>", *t], t))
+
+    def taken(values):
+        n = [sum(v == k for v in values) for k in (1, 2, 3, 4)]
+        return perplexity.discounts(perplexity.np.array(n))
+
+    kinds = Counter(w for _, w in pairs)
+    low, high = taken(kinds.values()), taken(pairs.values())
+    free = sum(min(n, low[min(n, 3)]) for n in kinds.values()) / len(pairs)
+
+    def chance(left, word):
+        single = max(kinds[word] - low[min(kinds[word], 3)], 0) / len(pairs) + free / (len(kinds) + 1)
+        after = [n for (first, _), n in pairs.items() if first == left]
+        n = pairs[left, word]
+        return (max(n - high[min(n, 3)], 0) + sum(high[min(k, 3)] for k in after) * single) / sum(after) if after else single
+
+    asked = ["a b c", "new words a", None]
+    found = [r.s for r in spark.createDataFrame([(t,) for t in asked], "text string").select(perplexity.scorer(model)("text").alias("s")).collect()]
+    for text, row in zip(asked, found):
+        tokens_of = [*(text or "").split(), "</s>"]
+        base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in tokens_of)
+        score = sum(math.log10(chance(a, w)) for a, w in zip(["<s>", *tokens_of], tokens_of))
+        assert (row.n_tokens, row.n_known) == (len(tokens_of), sum(w in counts for w in tokens_of))
+        assert math.isclose(row.base_score, base, rel_tol=1e-9) and math.isclose(row.score, score, rel_tol=1e-9)
+    elsewhere = replace(model, folder="/nowhere")
+    with pytest.raises(FileNotFoundError):
+        elsewhere.score(perplexity.token_ids(["a"], perplexity.WordIds())[0], perplexity.np.array([2]))
+
+
 def test_every_word_pair_has_a_key_of_its_own():
     np = perplexity.np
     left, right = np.divmod(np.arange(1_000_000, dtype=np.uint64), np.uint64(1000))

@@ -188,9 +188,13 @@ def train(texts: DataFrame, text: str = "text", folder: str | None = None) -> "M
     counted = texts.select(whole(text).alias("text")).mapInArrow(count, packed).repartition(1 << bits, "shard")
     merged = counted.mapInArrow(pairs, packed).repartition(1 << bits, "shard")
     # one row of seven numbers per shard comes to the driver
-    totals = np.array([r[0] for r in merged.mapInArrow(vocabulary, "totals array<bigint>").collect()] or [[0] * 7]).sum(0)
-    pair_totals = np.sum([np.load(f) for s in range(1 << bits) if os.path.exists(f := f"{folder}/pair-totals-{s}.npy")] or [[0] * 4], axis=0)
-    return Model(folder, bits, int(totals[0]), int(totals[1]), int(totals[2]), discounts(pair_totals), discounts(totals[3:]))
+    rows = [r[0] for r in merged.mapInArrow(vocabulary, "totals array<bigint>").collect()]
+    totals = np.array(rows or [[0] * 7]).sum(0)
+    files = frozenset(f for f in os.listdir(folder) if f.endswith(".npy") and not f.startswith("."))
+    if sum(f.startswith("words-") for f in files) != len(rows):
+        raise FileNotFoundError(f"{folder} is not shared: it lacks files that workers wrote")
+    pair_totals = np.sum([np.load(f"{folder}/{f}") for f in files if f.startswith("pair-totals-")] or [[0] * 4], axis=0)
+    return Model(folder, files, bits, int(totals[0]), int(totals[1]), int(totals[2]), discounts(pair_totals), discounts(totals[3:]))
 
 
 def model_folder(spark: SparkSession) -> str:
@@ -216,14 +220,17 @@ def discounts(n: np.ndarray) -> tuple[float, float, float, float]:
 
 
 @cache
-def opened(path: str) -> np.ndarray | None:
-    """A model file mapped into memory, once per worker; None for an empty shard."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+def opened(path: str) -> np.ndarray:
+    """A model file mapped into memory, once per worker."""
+    return np.load(path, mmap_mode="r")
 
 
 @dataclass(frozen=True)
 class Model:
+    """Where the counts lie, and their totals.  A worker that cannot open one of `files` fails."""
+
     folder: str
+    files: frozenset[str]
     bits: int
     words: int
     tokens: int
@@ -236,9 +243,9 @@ class Model:
         edges = np.searchsorted(shards, np.arange((1 << self.bits) + 1))
         found = None
         for shard in np.flatnonzero(np.diff(edges)):
+            if f"{name}-{shard}.npy" not in self.files:
+                continue  # no text fell into this shard
             table = opened(f"{self.folder}/{name}-{shard}.npy")
-            if table is None:
-                continue
             own = slice(edges[shard], edges[shard + 1])
             have = table if values else table[0]
             data = opened(f"{self.folder}/{values}-{shard}.npy")[None] if values else table[1:]
@@ -277,17 +284,15 @@ class Model:
 
     def _kept_share(self) -> float:
         """Share of the single-word probability that discounting leaves with the seen words."""
-        return _kept_share(self.folder, self.bits, self.pairs, self.word_discounts)
+        return _kept_share(self.folder, self.files, self.pairs, self.word_discounts)
 
 
 @cache
-def _kept_share(folder: str, bits: int, pairs: int, taken: tuple[float, ...]) -> float:
+def _kept_share(folder: str, files: frozenset[str], pairs: int, taken: tuple[float, ...]) -> float:
     kept = 0.0
-    for shard in range(1 << bits):
-        table = opened(f"{folder}/words-{shard}.npy")
-        if table is not None:
-            kinds = table[2]
-            kept += float(np.maximum(kinds - np.array(taken)[np.minimum(kinds, 3)], 0).sum())
+    for name in sorted(f for f in files if f.startswith("words-")):
+        kinds = opened(f"{folder}/{name}")[2]
+        kept += float(np.maximum(kinds - np.array(taken)[np.minimum(kinds, 3)], 0).sum())
     return kept / pairs if pairs else 0.0
 
 
