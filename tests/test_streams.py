@@ -34,3 +34,19 @@ def test_backlog_of_files_is_counted_in_one_batch(spark, scratch_dir, areas):
     got = region_volume_stream(spark, f"{scratch_dir}/in", PARCEL, areas, f"{scratch_dir}/state", f"{scratch_dir}/out")
     assert {tuple(r) for r in got.collect()} == {("North", 4, 4), ("South", 0, 4)}
     assert batches(f"{scratch_dir}/out") == 1
+
+
+def test_alerts_name_the_file_within_a_backlog(spark, scratch_dir, areas):
+    columns = [StructField("dest_island", StringType())] + [StructField(f"tier_{k}", LongType()) for k in range(1, 6)]
+    tiers = spark.createDataFrame([("North", 2, 5, 9, 90, 900)], StructType(columns))
+    run = lambda: tier_alert_stream(
+        spark, f"{scratch_dir}/in", PARCEL, areas, tiers, f"{scratch_dir}/state", f"{scratch_dir}/out"
+    ).select("region", "tier", "reached_in", "volume").collect()
+    files = [[(f"f{i}", f"p{i}-{k}", "Aster") for k in range(2)] for i in range(5)]
+    land(spark, f"{scratch_dir}/in", files[:3], PARCEL)
+    first = {("North", "Tier 1 Rate", "f0", 2), ("North", "Tier 2 Rate", "f2", 6)}
+    assert {tuple(r) for r in run()} == first
+    assert batches(f"{scratch_dir}/out") == 1
+    land(spark, f"{scratch_dir}/in", files[3:], PARCEL)
+    again = run()
+    assert {tuple(r) for r in again} == first | {("North", "Tier 3 Rate", "f4", 10)} and len(again) == 3
