@@ -50,3 +50,16 @@ def test_alerts_name_the_file_within_a_backlog(spark, scratch_dir, areas):
     land(spark, f"{scratch_dir}/in", files[3:], PARCEL)
     again = run()
     assert {tuple(r) for r in again} == first | {("North", "Tier 3 Rate", "f4", 10)} and len(again) == 3
+
+
+def test_files_of_one_batch_keep_their_own_headers(spark, scratch_dir):
+    files = [
+        [("a.csv", 1, "Tracking ID,L2 Name"), ("a.csv", 2, "p1,Aster")],
+        [("b.csv", 1, "L2 Name,Tracking ID"), ("b.csv", 2, "Briar,p2"), ("b.csv", 3, "one,cell,more")],
+    ]
+    land(spark, f"{scratch_dir}/in", files, LINE_SCHEMA)
+    rows, quarantine = ingest_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/out")
+    got = {tuple(r) for r in rows.select("file_name", "tracking_id", "l2_name").collect()}
+    assert got == {("a.csv", "p1", "Aster"), ("b.csv", "p2", "Briar")}
+    assert [(r.file_name, r.line_number) for r in quarantine.collect()] == [("b.csv", 3)]
+    assert batches(f"{scratch_dir}/out/rows") == 1

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tierfare.config import DEFAULT_TERMS, BillingTerms
 from tierfare.sources.extract_files import ExtractIngest
-from tierfare.streaming.counts import _write_batch_once, all_batches
+from tierfare.streaming.counts import _write_batch_once, all_batches, landed_files
 
 LINE_SCHEMA = T.StructType(
     [
@@ -29,7 +29,7 @@ def ingest_stream(
     spark: SparkSession, landing: str, checkpoint: str, output: str, terms: BillingTerms = DEFAULT_TERMS
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """Run the ingest over every file that has arrived; return (rows, quarantine) so far."""
-    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    lines = landed_files(spark, landing, LINE_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ExtractIngest(batch, terms)
