@@ -63,3 +63,20 @@ def test_files_of_one_batch_keep_their_own_headers(spark, scratch_dir):
     assert got == {("a.csv", "p1", "Aster"), ("b.csv", "p2", "Briar")}
     assert [(r.file_name, r.line_number) for r in quarantine.collect()] == [("b.csv", 3)]
     assert batches(f"{scratch_dir}/out/rows") == 1
+
+
+def test_late_lines_are_judged_by_file_however_many_a_batch_holds(spark, scratch_dir, areas, monkeypatch):
+    schema = StructType([*PARCEL.fields, StructField("create_time", TimestampNTZType())])
+    parcel = lambda i, day: (f"f{i}", f"p{i}-{day}", "Aster", dt.datetime(2026, 11, day, 12))
+    # the parcel of day 5 closes day 1: the next file still counts toward it, later ones do not
+    files = [[parcel(0, 1)], [parcel(1, 5)], [parcel(2, 1)], [parcel(3, 1), parcel(3, 6)]]
+    run = lambda name: daily_volume_watermark_stream(
+        spark, f"{scratch_dir}/{name}", schema, areas, f"{scratch_dir}/{name}-state", f"{scratch_dir}/{name}-out"
+    )
+    land(spark, f"{scratch_dir}/all", files, schema)
+    together = [tuple(r) for r in run("all").collect()]
+    assert together == [("North", dt.date(2026, 11, 1), 2, 2)]
+    assert batches(f"{scratch_dir}/all-out") <= 2
+    monkeypatch.setattr(counts, "FILES_PER_BATCH", 1)
+    land(spark, f"{scratch_dir}/each", files, schema)
+    assert [tuple(r) for r in run("each").collect()] == together
