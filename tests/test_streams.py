@@ -1,10 +1,11 @@
-"""Streams over a backlog of several landed files."""
+"""Streams and loads over a backlog of several files."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tierfare.sinks.incremental import load_new_files, rows_per_file
 from tierfare.streaming import counts
 from tierfare.streaming.counts import daily_volume_watermark_stream, region_volume_stream, tier_alert_stream
 from tierfare.streaming.ingest import LINE_SCHEMA, ingest_stream
@@ -80,3 +81,13 @@ def test_late_lines_are_judged_by_file_however_many_a_batch_holds(spark, scratch
     monkeypatch.setattr(counts, "FILES_PER_BATCH", 1)
     land(spark, f"{scratch_dir}/each", files, schema)
     assert [tuple(r) for r in run("each").collect()] == together
+
+
+def test_rows_of_a_file_are_written_together(spark, scratch_dir):
+    from pathlib import Path
+
+    parcels = spark.range(40).selectExpr("concat('f', id % 2) AS extract_file", "id").repartition(10)
+    assert load_new_files(parcels, scratch_dir) == ["f0", "f1"]
+    assert len(list(Path(scratch_dir).glob("data/*/*.parquet"))) == 2
+    assert load_new_files(parcels, scratch_dir) == []
+    assert {tuple(r) for r in rows_per_file(spark, scratch_dir).collect()} == {("f0", 20), ("f1", 20)}

@@ -40,8 +40,11 @@ def load_new_files(delivered: DataFrame, root: str) -> list[str]:
     root = root.rstrip("/")
     done = loaded_files(spark, root)
     todo = delivered.filter(~F.col("extract_file").isin(*sorted(done))) if done else delivered
+    if done and todo.isEmpty():  # reads no column but the file names
+        return []
     attempt = f"{root}/_attempts/{VersionedOutput.new_version_id()}"
-    todo.write.mode("errorifexists").partitionBy("extract_file").parquet(attempt)
+    # each file's rows meet in a few tasks; else every task would write a piece of every file
+    todo.hint("rebalance", "extract_file").write.mode("errorifexists").partitionBy("extract_file").parquet(attempt)
     added = []
     for name in storage.list_names(attempt):
         if name.startswith(FILE_PREFIX) and not storage.exists(f"{root}/data/{name}"):
