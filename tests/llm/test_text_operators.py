@@ -368,6 +368,17 @@ def kept_share(a, b):
     return row[-1] / (len(first) + len(second) - row[-1])
 
 
+def test_links_within_a_large_class_are_read_once(spark, monkeypatch):
+    rng = random.Random(5)
+    pairs = {tuple(rng.sample(range(100), 2)) for _ in range(3000)}
+    links = {(min(p), max(p)) for p in pairs} | {(200, 201), (201, 202)}
+    kept, keep = [], near_copies.keep
+    monkeypatch.setattr(near_copies, "keep", lambda df: kept.append(keep(df)) or kept[-1])
+    found = {r.node: r["class"] for r in near_copies.components(spark.createDataFrame(list(links), "a long, b long")).collect()}
+    assert found == {n: 0 for n in range(100)} | {n: 200 for n in (200, 201, 202)}
+    assert sum(df.count() for df in kept) < 1.5 * len(links)
+
+
 def test_near_copy_classes_equal_those_of_all_pairs(spark):
     # made-up texts: edited copies of one text, some too far from all others, and unlike texts around a common passage
     rng = random.Random(5)

@@ -185,19 +185,28 @@ def may_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Col
 def components(links: DataFrame) -> DataFrame:
     """(node, class) for the nodes of (a, b) links; a class is its smallest node.
 
-    Every node takes the smallest class next to it and then that class's own,
-    so long chains shrink by powers of two.
+    Every node joins its smallest neighbour, and chains are followed to their end.  Then only
+    links between different classes go on, so the many links within a large class are read once.
     """
-    both = keep(links.select("a", "b").union(links.select("b", "a")).distinct())
-    found = keep(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("class")))
-    while True:
-        near = both.join(found, F.col("b") == F.col("node")).groupBy("a").agg(F.min("class").alias("near"))
-        lower = found.join(near, F.col("node") == F.col("a")).select("node", F.least("class", "near").alias("class"), F.col("class").alias("old"))
-        up = found.select(F.col("node").alias("class"), F.col("class").alias("up"))
-        moved = keep(lower.join(up, "class", "left").select("node", F.least("class", "up").alias("class"), "old"))
-        found = moved.select("node", "class")
-        if moved.filter(F.col("class") != F.col("old")).isEmpty():
-            return found
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = keep(pairs.filter(F.col("a") != F.col("b")).distinct())
+    found = pairs.select(F.col("a").alias("node"), F.col("b").alias("class")).limit(0)
+    while not pairs.isEmpty():
+        joined = keep(pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class")))
+        while True:
+            up = joined.select(F.col("node").alias("class"), F.col("class").alias("up"))
+            moved = keep(joined.join(up, "class", "left").select("node", F.coalesce("up", "class").alias("class"), "up"))
+            joined = moved.select("node", "class")
+            if moved.filter(F.col("up").isNotNull()).isEmpty():
+                break
+        up = joined.select(F.col("node").alias("class"), F.col("class").alias("up"))
+        found = keep(found.join(up, "class", "left").select("node", F.coalesce("up", "class").alias("class")).union(joined))
+        left = joined.select(F.col("node").alias("a"), F.col("class").alias("class_a"))
+        right = joined.select(F.col("node").alias("b"), F.col("class").alias("class_b"))
+        ends = pairs.join(left, "a").join(right, "b", "left").select("class_a", F.coalesce("class_b", "b").alias("class_b"))
+        ends = ends.filter(F.col("class_a") != F.col("class_b"))
+        pairs = keep(ends.select(F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct())
+    return keep(found.union(found.select(F.col("class").alias("node"), "class").distinct()))
 
 
 def classes_of_texts(texts: DataFrame) -> DataFrame:
@@ -253,7 +262,8 @@ def classes_of_texts(texts: DataFrame) -> DataFrame:
         new = compared(placed.join(hubs, apart).select("node", F.col("hub_node").alias("hub")))
         done = done.union(new)
         if not new.filter("linked").isEmpty():
-            found = components(done.filter("linked"))
+            classes = found.select(F.col("node").alias("a"), F.col("class").alias("b"))
+            found = components(classes.union(new.filter("linked").select("a", "b")))
         ranked = placed.select("bucket", "node", "size", "place", "rank")
         low, high = high, high * MORE_HUBS
 
