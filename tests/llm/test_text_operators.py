@@ -225,6 +225,25 @@ def test_tokens_equal_the_plain_merge_and_decode_back(spark, odd):
     assert all(r.ids == plain.encode_ordinary(r.text or "") for r in rows)
 
 
+def test_every_text_is_encoded_once(spark, sf0001):
+    plan = tokens.document_tokens(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("(coalesce(text") == 1
+
+
+def test_parts_of_texts_split_as_the_whole(monkeypatch):
+    """Texts made up of white space, signs and letters that meet in every way."""
+    vocabulary = tokens.Vocabulary(open(f"{__import__('os').environ['TOKENIZER_DIR']}/{tokens.RANK_FILE}", "rb").read())
+    rng = random.Random(4)
+    signs = [*"  \n\n\t\r'.,(09astlvB\u00df\u00a0\u3000\u0301\u85cf\u201c\x1c\U0001f600", "'s", "'re", " the"]
+    texts = ["", None, " ", "x" * 300] + ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000)]
+    plain = [[i for piece in vocabulary.split(t or "") for i in tokens.merge(piece.encode(), vocabulary.ranks)] for t in texts]
+    for size in (tokens.SLICE_BYTES, 40):
+        monkeypatch.setattr(tokens, "SLICE_BYTES", size)
+        found = vocabulary.encode(tokens.pa.array(texts))
+        assert found.to_pylist() == plain
+        assert [b.decode() for b in vocabulary.decode(found).to_pylist()] == [t or "" for t in texts]
+
+
 def test_scores_sum_to_one_and_unseen_words_share(spark):
     df = spark.createDataFrame([("a b a b c",), ("a b d",), ("c a B",)], "text string")
     model = perplexity.train(df)
