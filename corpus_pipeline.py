@@ -54,6 +54,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000  # of the rows that a Python worker holds at once
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is kept as Parquet in the checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -61,8 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
     folder = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = f"{folder}/{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_SETTING, None)
+    # batches counted in rows alone grow with the length of the texts
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        for name, stage in STAGES:
+            path = f"{folder}/{name.replace(' ', '-')}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
+        else:
+            spark.conf.set(BATCH_SETTING, before)
     return docs

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tierfare.llm import main_text, neighbours
@@ -108,3 +109,22 @@ def test_vectors_of_another_length_remove_only_themselves(spark):
     df = spark.createDataFrame([(0, [5.0, 5.0]), *rows], "vec_id long, v array<double>")
     found = neighbours.nearest(df, F.col("vec_id") % 20 == 0, "vec_id", "v", 45).collect()
     assert sorted((r.query_id, r["rank"]) for r in found) == [(q, i) for q in (20, 40) for i in range(1, 40)]
+
+
+def test_long_texts_reach_the_workers_in_small_batches(spark, scratch_dir, monkeypatch):
+    """The documents are made up: 3,000 texts of 10,000 letters."""
+    import corpus_pipeline
+
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text")).coalesce(1)
+    rows.write.parquet(f"{scratch_dir}/documents.parquet")
+    setting = corpus_pipeline.BATCH_SETTING
+    before = spark.conf.get(setting, None)
+
+    @F.arrow_udf("long")
+    def together(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int64())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("rows", lambda spark, docs, tables: docs.select(together("text").alias("n")))])
+    done = corpus_pipeline.run(spark, scratch_dir).agg(F.count("n"), F.max("n")).first()
+    assert done[0] == 3000 and done[1] * 10_000 <= corpus_pipeline.BATCH_BYTES + 20_000
+    assert spark.conf.get(setting, None) == before
