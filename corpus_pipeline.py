@@ -5,6 +5,10 @@ written before the next one reads it, so a lost executor never costs more than
 the work of one stage.  Every run starts anew in a folder of its own.  All stages
 but the last keep the columns of `documents`.
 
+Texts reach the Python workers in small batches.  A stage's result is computed when
+it is written, so a stage called by itself leaves that setting in the session, unless
+the session has its own; `run` puts the former setting back.
+
     from corpus_pipeline import run
     tokens = run(spark, "/data/corpus")
 """
@@ -17,11 +21,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfare.llm import language, mixing, near_copies, personal_data, tokens
+from tierfare.llm.batches import BATCH_BYTES, BATCH_SETTING, prefer_small_batches, small_batches
 from tierfare.sources.tables import read_table
 
+__all__ = ["BATCH_BYTES", "BATCH_SETTING", "STAGES", "run"]
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language can be told; texts without a letter go."""
+    prefer_small_batches(spark)
     return language.with_a_language(spark, docs)
 
 
@@ -42,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids."""
+    prefer_small_batches(spark)
     return tokens.with_tokens(spark, docs)
 
 
@@ -54,10 +63,6 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8_000_000  # of the rows that a Python worker holds at once
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is kept as Parquet in the checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -65,17 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
     folder = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
-    before = spark.conf.get(BATCH_SETTING, None)
-    # batches counted in rows alone grow with the length of the texts
-    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-    try:
+    with small_batches(spark):
         for name, stage in STAGES:
             path = f"{folder}/{name.replace(' ', '-')}"
             stage(spark, docs, sf_dir).write.parquet(path)
             docs = spark.read.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(BATCH_SETTING)
-        else:
-            spark.conf.set(BATCH_SETTING, before)
     return docs

@@ -128,3 +128,18 @@ def test_long_texts_reach_the_workers_in_small_batches(spark, scratch_dir, monke
     done = corpus_pipeline.run(spark, scratch_dir).agg(F.count("n"), F.max("n")).first()
     assert done[0] == 3000 and done[1] * 10_000 <= corpus_pipeline.BATCH_BYTES + 20_000
     assert spark.conf.get(setting, None) == before
+
+
+def test_a_stage_by_itself_asks_for_small_batches_too(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string")
+    setting, before = corpus_pipeline.BATCH_SETTING, spark.conf.get(corpus_pipeline.BATCH_SETTING, None)
+    try:
+        for own, then in ((None, str(corpus_pipeline.BATCH_BYTES)), ("5000", "5000")):
+            for stage in (corpus_pipeline.identify_language, corpus_pipeline.encode_tokens):
+                spark.conf.unset(setting) if own is None else spark.conf.set(setting, own)
+                stage(spark, docs, "")
+                assert spark.conf.get(setting) == then
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)

@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tierfare.llm import fingerprints, language, mixing, near_copies, perplexity, personal_data, repeats, tokens
+from tierfare.llm import batches, fingerprints, language, mixing, near_copies, perplexity, personal_data, repeats, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # columns whose names the operators use inside
@@ -419,3 +419,20 @@ def test_near_copy_classes_equal_those_of_all_pairs(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
     assert [found[i] for i in range(len(texts))] == group and 15 < len(set(group)) < 40
+
+
+def test_rare_shingles_are_ranked_by_one_worker_for_each_task(spark):
+    texts = spark.createDataFrame([(1, " ".join(prose(1, 40))), (2, "one"), (3, "")], "node long, text string")
+    found = near_copies.rare_shingles(texts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    # 36 shingles, of which a similar text shares 29 at least
+    assert sorted((r.node, r["size"], r.place) for r in found.collect()) == [*((1, 36, i) for i in range(8)), (2, 1, 0)]
+
+
+def test_texts_are_compared_in_small_batches(spark, odd, monkeypatch):
+    used, classes = [], near_copies.classes_of_texts
+    setting = lambda: spark.conf.get(batches.BATCH_SETTING, None)
+    monkeypatch.setattr(near_copies, "classes_of_texts", lambda texts: used.append(setting()) or classes(texts))
+    before = setting()
+    near_copies.one_of_each(odd)
+    assert used == [str(batches.BATCH_BYTES)] and setting() == before

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
+from tierfare.llm.batches import small_batches
 from tierfare.llm.kept import keep
 from tierfare.llm.text import words
 from tierfare.sources.tables import checked_broadcast, read_table
@@ -172,8 +173,9 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
             found.append(own[order[: len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-9)) + 1]])
         return pa.array(found, pa.list_(pa.int64()))
 
-    rows = rows.filter(F.size("grams") > 0).select("node", F.size("grams").alias("size"), rarest("grams").alias("rare"))
-    return rows.select("node", "size", F.posexplode("rare").alias("place", "bucket"))
+    # as a column of its own, the list would be made twice, by two workers for each task: Spark first drops empty lists
+    rows = rows.filter(F.size("grams") > 0)
+    return rows.select("node", F.size("grams").alias("size"), F.posexplode(rarest("grams")).alias("place", "bucket"))
 
 
 def may_be_similar(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
@@ -282,7 +284,8 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     repeated = checked_broadcast(firsts.filter(F.col("copies") > 1).select("node", "first"), BROADCAST_ROWS)
     marked = bodies.join(repeated, "node", "left")
     single = marked.filter(F.col("first").isNull() | F.col("key").eqNullSafe(F.col("first"))).select("node", "text")
-    near = classes_of_texts(single)
+    with small_batches(docs.sparkSession):  # all its jobs end inside
+        near = classes_of_texts(single)
     placed = keep(firsts.join(near, "node", "left").withColumn("class", F.coalesce("class", "node")))
     names = placed.groupBy("class").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
     named = placed.join(names, "class").select("node", "class", "class_id", "class_size")

@@ -39,7 +39,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PARTS = 200_000  # words remembered per Python worker, some 150 bytes each; beyond, all are forgotten
 WORD_BYTES = 100  # longer pieces are encoded one by one and not remembered
-SLICE_BYTES = 3_000_000  # texts that are cut at once
+SLICE_BYTES = 1_000_000  # texts that are cut at once
 SLICE_TEXTS = 500  # texts that are decoded at once
 
 # Kinds of bytes that tell where a piece ends for certain
